@@ -75,3 +75,10 @@ def trending_businesses(spark: SparkSession, tables_dir: str, as_of: _dt.date =
 
 def checkin_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.checkin_modes(tables.business(spark, tables_dir), tables.checkin(spark, tables_dir))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading words of positive and negative reviews with counts within 0.001 of the word total."""
+    from revlens.operators.approx import approx_top_words as top
+
+    return top(tables.review(spark, tables_dir))

@@ -43,6 +43,12 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True, overwri
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by ``write_csv_report`` back with its column types."""
+    """Read a report written by ``write_csv_report`` back with its column types.
+
+    The writer marks an empty string as ``""`` and a null as nothing. Reading
+    with a null marker that cannot occur in a written field (a NUL character)
+    keeps the two apart: ``""`` reads as the empty string and a bare empty
+    field as null.
+    """
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+            .option("nullValue", "\u0000").option("multiLine", "true").option("mode", "FAILFAST").csv(path))
