@@ -4,8 +4,8 @@
 the nine standard reports and writes each as one headed CSV file in its own
 folder, in the report's row order. ``review_eda_job`` builds the analysis
 tables behind the exploratory charts from the same reports and writes them as
-Parquet. Both return one row per output with its row count; counts are
-collected by an ``Observation`` during the write itself, so no report is
+Parquet. Both return one row per output with its row count. Each output is
+persisted while it is written, and counted from that copy, so no report is
 computed twice.
 
 Inputs read by several reports are persisted for the duration of the job.
@@ -17,8 +17,7 @@ import datetime as _dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from revlens.config import DEFAULT_AS_OF
@@ -36,9 +35,14 @@ REPORT_NAMES = ("businessByReviews", "businessByCity", "businessByIsOpen", "busi
 _COUNTS = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def _write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write ``df`` and return its row count, computing it once."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write(kept)
+        return kept.count()
+    finally:
+        kept.unpersist()
 
 
 def standard_reports(business: DataFrame, checkin: DataFrame, review: DataFrame, reviewer: DataFrame,
@@ -93,9 +97,9 @@ def review_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     counts = []
     try:
         for name in REPORT_NAMES:
-            df, obs = _counted(built[name], name)
-            write_csv_file(df, f"{out_dir}/{name}", overwrite=overwrite)
-            counts.append((name, int(obs.get["rows"])))
+            path = f"{out_dir}/{name}"
+            rows = _write_counted(built[name], lambda df: write_csv_file(df, path, overwrite=overwrite))
+            counts.append((name, rows))
     finally:
         _release(*inputs)
     return spark.createDataFrame(counts, _COUNTS)
@@ -151,9 +155,8 @@ def review_eda_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     counts = []
     try:
         for name, make in eda_tables(built).items():
-            df, obs = _counted(make(), name)
-            df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-            counts.append((name, int(obs.get["rows"])))
+            path = f"{out_dir}/{name}"
+            counts.append((name, _write_counted(make(), lambda df: df.write.mode("errorifexists").parquet(path))))
     finally:
         _release(*inputs, *built.values())
     return spark.createDataFrame(counts, _COUNTS)
