@@ -51,3 +51,23 @@ def checkin_entries(checkin: DataFrame) -> DataFrame:
               .select("business_id", F.explode(F.split("date", ",")).alias("piece")))
     return (pieces.select("business_id", calendar_time(F.trim("piece")).alias("checkin_time"))
             .filter(F.col("checkin_time").isNotNull()))
+
+
+def time_parse_quality(review: DataFrame, reviewer: DataFrame, checkin: DataFrame) -> DataFrame:
+    """Rows and unparsable times per time column: ``(source, rows, unparsed)``.
+
+    ``review.date`` and ``reviewer.yelping_since`` count rows, null or blank
+    values included; ``checkin.date`` counts the non-blank pieces of the lists
+    of rows that have an id and a list. One aggregation per table, no shuffle
+    beyond the final three rows.
+    """
+    def counted(df: DataFrame, source: str, value: str) -> DataFrame:
+        return df.agg(F.lit(source).alias("source"), F.count(F.lit(1)).alias("rows"),
+                      F.count_if(calendar_time(value).isNull()).alias("unparsed"))
+
+    pieces = (checkin.filter(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+              .select(F.explode(F.split("date", ",")).alias("piece"))
+              .select(F.trim("piece").alias("piece")).filter(F.col("piece") != ""))
+    return (counted(review, "review.date", "date")
+            .unionByName(counted(reviewer, "reviewer.yelping_since", "yelping_since"))
+            .unionByName(counted(pieces, "checkin.date", "piece")))

@@ -82,3 +82,9 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     from revlens.operators.approx import approx_top_words as top
 
     return top(tables.review(spark, tables_dir))
+
+
+def time_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stored times of each table cannot be read as real calendar times."""
+    return parsing.time_parse_quality(tables.review(spark, tables_dir), tables.reviewer(spark, tables_dir),
+                                      tables.checkin(spark, tables_dir))
