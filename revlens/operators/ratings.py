@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from revlens.config import ALS_MAX_ITER, ALS_RANK, ALS_REG_PARAM, ALS_SEED, SPLIT_SEED
 from revlens.functions import split_side
+from revlens.session import checkpoint_root
 
 KINDS = {"user": "user_id", "business": "business_id"}
 
@@ -42,6 +43,7 @@ def dense_index(train: DataFrame, column: str) -> DataFrame:
     checkpointed once so that the offsets and the rows come from the same
     materialised sort.
     """
+    checkpoint_root(train.sparkSession)
     counts = train.groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("n"))
     placed = (counts.orderBy(F.desc("n"), F.asc("id"))
               .select("id", F.spark_partition_id().alias("part"),

@@ -144,31 +144,33 @@ def recent_checkins(checkin: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, months:
     return rows.filter(F.col("checkins") > more_than)
 
 
-def trending_join(positive: DataFrame, checkins: DataFrame, business: DataFrame) -> DataFrame:
+def trending_join(positive: DataFrame, checkins: DataFrame, business: DataFrame, ordered: bool = True) -> DataFrame:
     """Joins recent positive-review counts to recent check-in rows and to business rows.
 
     Both joins are left joins from the review side; ``business_id``, ``name`` and
     ``city`` come from the business row, so they are null for an unknown
     business, and ``checkins`` is null without a qualifying check-in row.
-    Ordered by check-ins (nulls last), then positive reviews.
+    Ordered by check-ins (nulls last), then positive reviews, unless
+    ``ordered`` is false (for inputs of further aggregation, where a sort
+    would be wasted).
     """
     r = positive.select(F.col("business_id").alias("r_business_id"), "positive_reviews")
     c = checkins.select(F.col("business_id").alias("c_business_id"), "checkins")
     b = business.select("business_id", "name", "city")
-    return (r.join(c, r.r_business_id == c.c_business_id, "left")
-            .join(b, r.r_business_id == b.business_id, "left")
-            .select(b.business_id, "name", "city", "positive_reviews", "checkins")
-            .orderBy(F.desc_nulls_last("checkins"), F.desc("positive_reviews")))
+    joined = (r.join(c, r.r_business_id == c.c_business_id, "left")
+              .join(b, r.r_business_id == b.business_id, "left")
+              .select(b.business_id, "name", "city", "positive_reviews", "checkins"))
+    return joined.orderBy(F.desc_nulls_last("checkins"), F.desc("positive_reviews")) if ordered else joined
 
 
 def trending_businesses(business: DataFrame, checkin: DataFrame, review: DataFrame,
                         as_of: _dt.date = DEFAULT_AS_OF, review_months: int = REVIEW_MONTHS,
                         review_more_than: int = REVIEW_MORE_THAN, checkin_months: int = CHECKIN_MONTHS,
-                        checkin_more_than: int = CHECKIN_MORE_THAN) -> DataFrame:
+                        checkin_more_than: int = CHECKIN_MORE_THAN, ordered: bool = True) -> DataFrame:
     """Businesses with many recent positive reviews, with their recent check-ins, name and city."""
     return trending_join(recent_positive_reviews(review, as_of, review_months, review_more_than),
                          recent_checkins(checkin, as_of, checkin_months, checkin_more_than),
-                         business)
+                         business, ordered)
 
 # ---------------------------------------------------------------- check-in times
 

@@ -54,7 +54,7 @@ def word_weights_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _trending(spark: SparkSession, tables_dir: str, as_of: _dt.date) -> DataFrame:
     return reports.trending_businesses(tables.business(spark, tables_dir), tables.checkin(spark, tables_dir),
-                                       tables.review(spark, tables_dir), as_of)
+                                       tables.review(spark, tables_dir), as_of, ordered=False)
 
 
 def trending_high_checkins(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
