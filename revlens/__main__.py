@@ -1,6 +1,6 @@
 """Command line: run a job or a single query over a folder of raw tables.
 
-    python -m revlens report-job TABLES_DIR OUT_DIR [--as-of 2024-07-01] [--overwrite]
+    python -m revlens report-job TABLES_DIR OUT_DIR [--as-of 2024-07-01] [--overwrite] [--format json]
     python -m revlens eda-job TABLES_DIR OUT_DIR [--as-of 2024-07-01]
     python -m revlens sentiment-job TABLES_DIR MODEL_DIR
     python -m revlens recommender-job TABLES_DIR MODEL_DIR
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("out_dir")
         p.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
         p.add_argument("--overwrite", action="store_true")
+        p.add_argument("--format", choices=("parquet", "json"), default="parquet")
     for cmd in ("sentiment-job", "recommender-job"):
         p = sub.add_parser(cmd)
         p.add_argument("tables_dir")
@@ -55,10 +56,11 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "report-job":
         kw = {"as_of": args.as_of} if args.as_of else {}
-        result = jobs.review_report_job(spark, args.tables_dir, args.out_dir, overwrite=args.overwrite, **kw)
+        result = jobs.review_report_job(spark, args.tables_dir, args.out_dir, overwrite=args.overwrite,
+                                        fmt=args.format, **kw)
     elif args.command == "eda-job":
         kw = {"as_of": args.as_of} if args.as_of else {}
-        result = jobs.review_eda_job(spark, args.tables_dir, args.out_dir, **kw)
+        result = jobs.review_eda_job(spark, args.tables_dir, args.out_dir, fmt=args.format, **kw)
     elif args.command == "sentiment-job":
         result = sentiment.sentiment_classifier_job(spark, args.tables_dir, args.model_dir)
     elif args.command == "recommender-job":

@@ -27,3 +27,17 @@ def split_fraction(keys: list[Column | str], seed: int = SPLIT_SEED) -> Column:
 def split_side(keys: list[Column | str], seed: int = SPLIT_SEED, train_share: float = TRAIN_SHARE) -> Column:
     """'train' or 'test' for each row, from its key columns."""
     return F.when(split_fraction(keys, seed) < train_share, F.lit("train")).otherwise(F.lit("test"))
+
+
+def train_test_split(df, keys: list[str] | None = None, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED):
+    """Split ``df`` into ``(train, test)``.
+
+    With ``keys`` the split is the keyed hash above: reproducible whatever the
+    partitioning, and rows with equal keys stay together. Without keys it falls
+    back to ``randomSplit``, which depends on the data layout.
+    """
+    if not keys:
+        train, test = df.randomSplit([train_share, 1 - train_share], seed)
+        return train, test
+    side = split_side(keys, seed, train_share)
+    return df.filter(side == "train"), df.filter(side == "test")

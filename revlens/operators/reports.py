@@ -80,32 +80,36 @@ def top_words(counts: DataFrame, sentiment: str, k: int = 100) -> DataFrame:
             .orderBy(F.desc("count"), F.asc("word")).limit(k))
 
 
-def top_words_positive(review: DataFrame, k: int = 100) -> DataFrame:
+def top_words_positive(review: DataFrame, k: int = 100, keep_empty: bool = True) -> DataFrame:
     """Most frequent non-stop words of reviews rated above three stars."""
-    return top_words(word_counts(review.filter(F.col("stars") > 3)), "positive", k)
+    return top_words(word_counts(review.filter(F.col("stars") > 3), keep_empty), "positive", k)
 
 
-def top_words_negative(review: DataFrame, k: int = 100) -> DataFrame:
+def top_words_negative(review: DataFrame, k: int = 100, keep_empty: bool = True) -> DataFrame:
     """Most frequent non-stop words of reviews rated three stars or fewer."""
-    return top_words(word_counts(review.filter(F.col("stars") <= 3)), "negative", k)
+    return top_words(word_counts(review.filter(F.col("stars") <= 3), keep_empty), "negative", k)
 
 # ---------------------------------------------------------------- members
 
 
-def user_details(reviewer: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def user_details(reviewer: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, none_is_zero: bool = False) -> DataFrame:
     """Per member: review count, average stars, calendar years since joining, friend count.
 
     Members with a null field, or whose sign-up text does not start with an
     integer year, are dropped. The year is the text before the first ``-`` of
     the part before the first space, so ``2015-13-01 00:00:00`` still gives
-    2015. The literal ``None`` counts as one friend.
+    2015. The literal ``None`` (no friends) counts as one piece like any other
+    text, unless ``none_is_zero``.
     """
     kept = reviewer.dropna(subset=["user_id", "review_count", "average_stars", "yelping_since", "friends"])
     year_text = F.substring_index(F.substring_index("yelping_since", " ", 1), "-", 1)
     join_year = F.when(year_text.rlike(r"^\+?[0-9]+\z"), year_text.try_cast("int"))
+    friends = list_length("friends")
+    if none_is_zero:
+        friends = F.when(F.col("friends") == "None", F.lit(0).cast("bigint")).otherwise(friends)
     return (kept.select("user_id", "review_count", "average_stars",
                         (F.year(F.lit(as_of)) - join_year).alias("yelping_for"),
-                        list_length("friends").alias("friends"))
+                        friends.alias("friends"))
             .filter(F.col("yelping_for").isNotNull()))
 
 # ---------------------------------------------------------------- trending

@@ -66,14 +66,14 @@ def standard_reports(business: DataFrame, checkin: DataFrame, review: DataFrame,
     }
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+def _inputs(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> tuple[DataFrame, ...]:
     """Business and check-in rows (read by several reports) persisted, the other tables as scans,
     and the shared word counts persisted."""
-    business = tables.business(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    checkin = tables.checkin(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    review = tables.review(spark, tables_dir)
+    business = tables.business(spark, tables_dir, fmt).persist(StorageLevel.MEMORY_AND_DISK)
+    checkin = tables.checkin(spark, tables_dir, fmt).persist(StorageLevel.MEMORY_AND_DISK)
+    review = tables.review(spark, tables_dir, fmt)
     words = reports.word_counts(review).persist(StorageLevel.MEMORY_AND_DISK)
-    return business, checkin, review, tables.reviewer(spark, tables_dir), words
+    return business, checkin, review, tables.reviewer(spark, tables_dir, fmt), words
 
 
 def _release(*dfs: DataFrame) -> None:
@@ -82,17 +82,18 @@ def _release(*dfs: DataFrame) -> None:
 
 
 def review_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      as_of: _dt.date = DEFAULT_AS_OF, overwrite: bool = False) -> DataFrame:
+                      as_of: _dt.date = DEFAULT_AS_OF, overwrite: bool = False, fmt: str = "parquet") -> DataFrame:
     """Write the nine standard reports as CSV folders under ``out_dir``; return ``(report, rows)``.
 
     Fails before writing anything if a report folder exists, unless ``overwrite``.
+    ``fmt`` is the format of the raw tables (``parquet`` or ``json``).
     """
     out_dir = (out_dir or work_dir(spark, "reports")).rstrip("/")
     if not overwrite:
         taken = [n for n in REPORT_NAMES if path_exists(spark, f"{out_dir}/{n}")]
         if taken:
             raise FileExistsError(f"report folders already exist under {out_dir}: {taken}")
-    inputs = _inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables_dir, fmt)
     built = standard_reports(*inputs[:4], as_of=as_of, words=inputs[4])
     counts = []
     try:
@@ -142,14 +143,14 @@ def eda_tables(reports_by_name: dict[str, DataFrame]) -> dict[str, Callable[[],
 
 
 def review_eda_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+                   as_of: _dt.date = DEFAULT_AS_OF, fmt: str = "parquet") -> DataFrame:
     """Build every exploratory table from the nine reports and write each as Parquet.
 
     The reports that several analyses share are persisted once. Returns
     ``(report, rows)`` with one row per analysis table.
     """
     out_dir = (out_dir or work_dir(spark, "eda")).rstrip("/")
-    inputs = _inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables_dir, fmt)
     built = {k: v.persist(StorageLevel.MEMORY_AND_DISK)
              for k, v in standard_reports(*inputs[:4], as_of=as_of, words=inputs[4]).items()}
     counts = []

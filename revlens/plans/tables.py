@@ -1,4 +1,8 @@
-"""Loading the raw tables of one folder for the queries."""
+"""Loading the raw tables of one folder for the queries.
+
+Tables are ``<dir>/<name>.parquet`` by default, or JSON lines
+(``<dir>/<name>.json``) with ``fmt="json"``.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.sources.tables import read_table, table_path
 
 
-def business(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, "business"), "business")
+def business(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "business", fmt), "business", fmt)
 
 
-def checkin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, "checkin"), "checkin")
+def checkin(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "checkin", fmt), "checkin", fmt)
 
 
-def review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, "review"), "review")
+def review(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "review", fmt), "review", fmt)
 
 
-def reviewer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, "reviewer"), "reviewer")
+def reviewer(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "reviewer", fmt), "reviewer", fmt)

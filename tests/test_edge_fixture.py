@@ -132,3 +132,24 @@ def test_strict_times(spark):
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(calendar_time("s")).collect()]
     assert got == [None, None, None, None, dt.datetime(2019, 2, 28, 23, 59, 59), None, None, None, None]
+
+
+def test_options(edge, spark):
+    from revlens.functions import train_test_split
+    zero = sorted(rows(reports.user_details(edge["reviewer"], AS_OF, none_is_zero=True)))
+    assert zero == [("u1", 2, 4.5, 1, 2), ("u2", 2, 3.5, 9, 0)]
+    no_empty = rows(reports.top_words_positive(edge["review"], keep_empty=False))
+    assert no_empty == [("good", 2), ("food", 1), ("miss", 1)]
+    train, test = train_test_split(edge["review"], ["review_id"])
+    assert train.count() + test.count() == 5
+    assert not {r.review_id for r in train.collect()} & {r.review_id for r in test.collect()}
+    a, b = train_test_split(edge["review"], None, seed=7)
+    assert a.count() + b.count() == 5
+
+
+def test_report_job_reads_json(edge, spark, tmp_path):
+    from revlens.plans import jobs
+    root = os.path.dirname(edge["business"].inputFiles()[0].replace("file://", ""))
+    counts = {r.report: r.rows for r in jobs.review_report_job(spark, root, str(tmp_path / "out"), as_of=AS_OF,
+                                                                fmt="json").collect()}
+    assert counts["businessByReviews"] == 4 and counts["checkinStats"] == 4 and counts["topReviews"] == 4
