@@ -2,9 +2,7 @@
 
 Ratings are ``(user_id, business_id, stars)`` triples. Ids are mapped to dense
 integers, most frequent in training first (ties by id), with a distributed
-ranking: a global sort, per-partition positions and a broadcast table of
-partition offsets (one row per partition). No id list is collected on the
-driver and no single task sees every id. The factor model is MLlib's ALS with
+ranking: no id list is collected on the driver and no single task sees every id. The factor model is MLlib's ALS with
 explicit ratings and non-negative factors.
 """
 
@@ -13,12 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.config import ALS_MAX_ITER, ALS_RANK, ALS_REG_PARAM, ALS_SEED, SPLIT_SEED
 from revlens.functions import split_side
-from revlens.session import checkpoint_root
+from revlens.operators.ordering import global_positions
 
 KINDS = {"user": "user_id", "business": "business_id"}
 
@@ -38,23 +36,12 @@ def rating_split(rated: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 def dense_index(train: DataFrame, column: str) -> DataFrame:
     """``(id, idx)``: distinct values of ``column`` ranked by training rows, descending, ties by id.
 
-    The ranking is a range-partitioned sort; each row's position is its
-    partition's offset plus its place in the partition. The positions are
-    checkpointed once so that the offsets and the rows come from the same
-    materialised sort.
+    The ranking is a distributed global sort (``ordering.global_positions``),
+    so neither the driver nor any single task holds all ids.
     """
-    checkpoint_root(train.sparkSession)
     counts = train.groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    placed = (counts.orderBy(F.desc("n"), F.asc("id"))
-              .select("id", F.spark_partition_id().alias("part"),
-                      F.monotonically_increasing_id().alias("pos"))
-              .checkpoint())
-    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size"), F.min("pos").alias("first"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", "first", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    # One row per partition of the sort: a broadcast bounded by the partition count.
-    return (placed.join(F.broadcast(offsets), "part")
-            .select("id", (F.col("offset") + F.col("pos") - F.col("first")).alias("idx")))
+    ranked = global_positions(counts, [F.desc("n"), F.asc("id")], "idx")
+    return ranked.select("id", "idx")
 
 
 @dataclass

@@ -20,11 +20,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.config import LR_MAX_ITER, MIN_DOC_FREQ, MIN_TOKEN_LENGTH, NUM_FEATURES, POSITIVE_ABOVE, SPLIT_SEED
 from revlens.functions import split_side
+from revlens.operators.ordering import running_sums
 
 TOKEN_SPLIT = r"[\W_]+"
 
@@ -168,17 +169,17 @@ def precision_recall_by_threshold(scored: DataFrame, score: str = "prediction",
     """Precision and recall of ``score >= t`` for every distinct score ``t``, highest first.
 
     Rows are first reduced to one per distinct score (``digits`` rounds scores
-    such as probabilities to bound that number); the running sums then run over
-    those few rows only.
+    such as probabilities). The running counts over the scores in descending
+    order are distributed prefix sums, so even one row per review never meets
+    in a single task; the number of positives is a scalar subquery.
     """
     s = F.col(score) if digits is None else F.round(F.col(score), digits)
     per_score = scored.groupBy(s.cast("double").alias("threshold")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).alias("tp"))
-    running = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    positives = F.sum("tp").over(Window.partitionBy())
-    return (per_score.select("threshold",
-                             (F.sum("tp").over(running) / F.sum("n").over(running)).alias("precision"),
-                             F.try_divide(F.sum("tp").over(running), positives).cast("double").alias("recall"))
+    positives = per_score.select(F.sum("tp")).scalar()
+    running = running_sums(per_score, [F.desc("threshold")], ["n", "tp"])
+    return (running.select("threshold", (F.col("tp_running") / F.col("n_running")).alias("precision"),
+                           F.try_divide(F.col("tp_running"), positives).cast("double").alias("recall"))
             .orderBy(F.desc("threshold")))
 
 

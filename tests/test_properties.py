@@ -94,3 +94,23 @@ def test_band_contains_fit_and_is_narrowest_at_mean(spark, points):
         assert r.lower <= r.fit + 1e-9 and r.fit <= r.upper + 1e-9
     widest_near_mean = min(band, key=lambda r: abs(r.x - mean_x))
     assert widest_near_mean.upper - widest_near_mean.lower <= min(r.upper - r.lower for r in band) + 1e-9
+
+
+@SETTINGS
+@given(vals=st.lists(st.tuples(st.integers(0, 30), st.integers(-5, 5)), min_size=1, max_size=60, unique_by=lambda t: t[0]),
+       parts=st.integers(1, 6))
+def test_running_sums_and_positions_match_a_sequential_scan(spark, vals, parts):
+    from pyspark.sql import functions as F
+
+    from revlens.operators.ordering import global_positions, running_sums
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.createDataFrame(vals, "k int, v int").repartition(parts)
+        sums = {r.k: r.v_running for r in running_sums(df, [F.desc("k")], ["v"]).collect()}
+        pos = {r.k: r.position for r in global_positions(df, [F.desc("k")]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    total = 0
+    for i, (k, v) in enumerate(sorted(vals, reverse=True)):
+        total += v
+        assert sums[k] == total and pos[k] == i
