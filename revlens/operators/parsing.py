@@ -14,7 +14,10 @@ def review_with_time(review: DataFrame, observation: Observation | None = None)
     ``review_time`` is null when ``date`` is null, blank, malformed or not a real
     time. With an ``Observation``, the number of such rows (``unparsed_dates``)
     and the row count (``rows``) are collected during whatever action runs the
-    result, without another scan.
+    result, without another scan. (In Spark 4.1 a session that has used an
+    ``Observation`` can no longer score with a freshly fitted, unsaved
+    logistic-regression model; ``time_parse_quality`` gives the same counts as
+    a table.)
     """
     out = review.select("review_id", "user_id", "business_id", "stars",
                         calendar_time("date").alias("review_time"), "text")
