@@ -36,11 +36,17 @@ _COUNTS = T.StructType([T.StructField("report", T.StringType()), T.StructField("
 
 
 def _write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Write ``df`` and return its row count, computing it once."""
+    """Write ``df`` and return its row count, computing it once.
+
+    The count runs first, so the report (sort included) is computed with full
+    parallelism into a persisted copy; a single-file write then only streams
+    the sorted partitions, in order, through its one writer task.
+    """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rows = kept.count()
         write(kept)
-        return kept.count()
+        return rows
     finally:
         kept.unpersist()
 
@@ -82,11 +88,15 @@ def _release(*dfs: DataFrame) -> None:
 
 
 def review_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      as_of: _dt.date = DEFAULT_AS_OF, overwrite: bool = False, fmt: str = "parquet") -> DataFrame:
+                      as_of: _dt.date = DEFAULT_AS_OF, overwrite: bool = False, fmt: str = "parquet",
+                      single_file: bool = True) -> DataFrame:
     """Write the nine standard reports as CSV folders under ``out_dir``; return ``(report, rows)``.
 
     Fails before writing anything if a report folder exists, unless ``overwrite``.
-    ``fmt`` is the format of the raw tables (``parquet`` or ``json``).
+    ``fmt`` is the format of the raw tables (``parquet`` or ``json``). Each
+    report is one CSV file; with ``single_file=False`` the large reports are
+    written by many tasks instead, as part files whose names follow the
+    report's order.
     """
     out_dir = (out_dir or work_dir(spark, "reports")).rstrip("/")
     if not overwrite:
@@ -99,7 +109,8 @@ def review_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     try:
         for name in REPORT_NAMES:
             path = f"{out_dir}/{name}"
-            rows = _write_counted(built[name], lambda df: write_csv_file(df, path, overwrite=overwrite))
+            rows = _write_counted(built[name], lambda df: write_csv_file(df, path, single_file=single_file,
+                                                                         overwrite=overwrite))
             counts.append((name, rows))
     finally:
         _release(*inputs)

@@ -35,7 +35,9 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True, overwri
     With ``single_file`` the rows go through one writer task, which keeps a
     sorted DataFrame's order in the file (partitions are concatenated in order
     without a shuffle). The write fails if the folder exists unless
-    ``overwrite`` is set.
+    ``overwrite`` is set. A single writer also runs the final stage of its
+    input in that one task, so a large sorted report should be persisted and
+    materialised first, as the report job does.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite" if overwrite else "errorifexists")
