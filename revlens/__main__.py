@@ -2,8 +2,8 @@
 
     python -m revlens report-job TABLES_DIR OUT_DIR [--as-of 2024-07-01] [--overwrite] [--format json]
     python -m revlens eda-job TABLES_DIR OUT_DIR [--as-of 2024-07-01]
-    python -m revlens sentiment-job TABLES_DIR MODEL_DIR
-    python -m revlens recommender-job TABLES_DIR MODEL_DIR
+    python -m revlens sentiment-job TABLES_DIR MODEL_DIR [--overwrite]
+    python -m revlens recommender-job TABLES_DIR MODEL_DIR [--overwrite]
     python -m revlens query NAME TABLES_DIR [--out OUT_DIR]
 
 Without ``--master`` the session comes from the environment (``spark-submit``).
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(cmd)
         p.add_argument("tables_dir")
         p.add_argument("model_dir")
+        p.add_argument("--overwrite", action="store_true", help="replace a model already in MODEL_DIR")
     p = sub.add_parser("query")
     p.add_argument("name")
     p.add_argument("tables_dir")
@@ -62,9 +63,9 @@ def main(argv: list[str] | None = None) -> None:
         kw = {"as_of": args.as_of} if args.as_of else {}
         result = jobs.review_eda_job(spark, args.tables_dir, args.out_dir, fmt=args.format, **kw)
     elif args.command == "sentiment-job":
-        result = sentiment.sentiment_classifier_job(spark, args.tables_dir, args.model_dir)
+        result = sentiment.sentiment_classifier_job(spark, args.tables_dir, args.model_dir, args.overwrite)
     elif args.command == "recommender-job":
-        result = ratings.rating_recommender_job(spark, args.tables_dir, args.model_dir)
+        result = ratings.rating_recommender_job(spark, args.tables_dir, args.model_dir, args.overwrite)
     else:
         result = find_query(args.name)(spark, args.tables_dir)
         if args.out:

@@ -34,12 +34,19 @@ def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.index_table(ops.RatingModel(users, items, None))
 
 
-def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> tuple[ops.RatingModel, str]:
-    """Fit on the train side and save indexes and factors, replacing any earlier folder."""
+def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                 overwrite: bool = False) -> tuple[ops.RatingModel, str]:
+    """Fit on the train side and save indexes and factors.
+
+    Without ``model_dir`` the model goes to a new folder under the session's
+    checkpoint root; a given folder holding a model is replaced only with
+    ``overwrite``.
+    """
     train, _ = _sides(spark, tables_dir)
     model = ops.train_ratings(train)
-    model_dir = model_dir or work_dir(spark, "rating-model")
-    model.save(model_dir)
+    if model_dir is None:
+        model_dir, overwrite = work_dir(spark, "rating-model"), True
+    model.save(model_dir, overwrite)
     return model, model_dir
 
 
@@ -70,8 +77,9 @@ def save_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("prediction").alias("reloaded_prediction"))
 
 
-def rating_recommender_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def rating_recommender_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                           overwrite: bool = False) -> DataFrame:
     """Split, train, save and report held-out ``(rows, rmse, r2)``."""
     _, test = _sides(spark, tables_dir)
-    model, _ = fit_and_save(spark, tables_dir, model_dir)
+    model, _ = fit_and_save(spark, tables_dir, model_dir, overwrite)
     return ops.regression_metrics(ops.predict_ratings(model, test)).withColumnRenamed("n", "rows")

@@ -60,12 +60,23 @@ def tf_idf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tf_idf_features(counts, _train_weights(spark, tables_dir))
 
 
-def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> tuple[PipelineModel, str]:
-    """Fit the classifier on the train side and save it, replacing any earlier folder."""
+def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                 overwrite: bool = False) -> tuple[PipelineModel, str]:
+    """Fit the classifier on the train side and save the whole fitted pipeline.
+
+    Without ``model_dir`` the model goes to a new folder under the session's
+    checkpoint root. A given folder that already holds a model is replaced
+    only with ``overwrite``; otherwise saving fails.
+    """
     train, _ = _sides(spark, tables_dir)
     model = ops.train_sentiment(train)
-    model_dir = model_dir or work_dir(spark, "sentiment-model")
-    model.write().overwrite().save(model_dir)
+    writer = model.write()
+    if model_dir is None:
+        model_dir = work_dir(spark, "sentiment-model")
+        writer = writer.overwrite()
+    elif overwrite:
+        writer = writer.overwrite()
+    writer.save(model_dir)
     return model, model_dir
 
 
@@ -106,7 +117,8 @@ def save_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("prediction").alias("reloaded_prediction"))
 
 
-def sentiment_classifier_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def sentiment_classifier_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                             overwrite: bool = False) -> DataFrame:
     """Label, report class balance, split, train, save, and report held-out precision and recall.
 
     The class balance is printed; the returned table is precision and recall
@@ -118,5 +130,5 @@ def sentiment_classifier_job(spark: SparkSession, tables_dir: str, model_dir: st
         label = "total" if row.positive is None else f"positive={row.positive}"
         print(f"reviews {label}: {row['count']}")
     _, test = _sides(spark, tables_dir)
-    model, _ = fit_and_save(spark, tables_dir, model_dir)
+    model, _ = fit_and_save(spark, tables_dir, model_dir, overwrite)
     return ops.precision_recall_by_threshold(ops.predict_sentiment(model, test))

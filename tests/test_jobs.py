@@ -87,3 +87,18 @@ def test_schema_validation(spark, scratch):
     business = read_table(spark, f"{tables_dir('odd')}/business.parquet", "business")
     assert business.columns == ["business_id", "name", "city", "stars", "review_count", "is_open"]
     assert business.count() == spark.read.parquet(f"{tables_dir('odd')}/business.parquet").count()
+
+
+def test_model_folders_are_replaced_only_when_asked(spark, scratch):
+    from revlens.plans import ratings, sentiment
+    d = tables_dir("sf0.001")
+    folder = os.path.join(scratch, "sentiment-model")
+    sentiment.fit_and_save(spark, d, folder)
+    with pytest.raises(Exception):
+        sentiment.fit_and_save(spark, d, folder)
+    sentiment.fit_and_save(spark, d, folder, overwrite=True)
+    folder = os.path.join(scratch, "rating-model")
+    ratings.fit_and_save(spark, d, folder)
+    with pytest.raises(Exception):
+        ratings.fit_and_save(spark, d, folder)
+    ratings.fit_and_save(spark, d, folder, overwrite=True)
