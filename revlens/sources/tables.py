@@ -37,14 +37,30 @@ def validate_columns(found: T.StructType, declared: T.StructType, where: str) ->
                             f"expected {field.dataType.simpleString()}")
 
 
+# Footer checks already passed in this process: (application, path, modification time, entity).
+_CHECKED: set[tuple[str, str, int, str]] = set()
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table (``business``, ``checkin``, ``review`` or ``reviewer``).
 
     Returns exactly the declared columns, every row kept, values unchanged.
+    A Parquet table's footers are checked once per session and table version
+    (its modification time), so repeated reads of one table stay cheap.
     """
     declared = TABLES[entity]
     if fmt == "parquet":
-        validate_columns(spark.read.parquet(path).schema, declared, path)
+        key = (spark.sparkContext.applicationId, path, _modified(spark, path), entity)
+        if key not in _CHECKED:
+            validate_columns(spark.read.parquet(path).schema, declared, path)
+            _CHECKED.add(key)
         return spark.read.schema(declared).parquet(path)
     if fmt == "json":
         return spark.read.schema(declared).option("mode", "PERMISSIVE").json(path)
