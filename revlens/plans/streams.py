@@ -2,6 +2,9 @@
 
 Each function streams a table of ``tables_dir`` (the review or check-in rows),
 runs until everything available is processed, and returns the result table.
+Running aggregates write only the groups each batch changed and are merged on
+read; the trending stream rewrites its (small) report after every batch, and
+row-wise streams append to a file sink.
 Pass the same ``work`` folder again to resume from the checkpoint: rows already
 counted are not counted twice, and new files are picked up. Without ``work`` a
 fresh folder under the session's checkpoint root is used.
@@ -23,7 +26,8 @@ from revlens.schemas import CHECKIN, REVIEW
 from revlens.session import work_dir
 from revlens.sources.tables import table_path
 from revlens.streaming import queries as q
-from revlens.streaming.runner import read_result, read_stream, run, start_append, start_complete
+from revlens.streaming.runner import (read_latest, read_result, read_stream, run, start_append, start_complete,
+                                     start_update)
 
 _S, _L, _D, _I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
 
@@ -37,7 +41,7 @@ WORD_COUNTS = _schema(("sentiment", _S), ("word", _S), ("count", _L))
 CLASS_BALANCE = _schema(("positive", _D), ("count", _L))
 SCORES = _schema(("review_id", _S), ("probability", _D), ("prediction", _D))
 TRENDING = _schema(("business_id", _S), ("name", _S), ("city", _S), ("positive_reviews", _L), ("checkins", _L))
-MODES = _schema(("business_id", _S), ("city", _S), ("year", _I), ("month", _I), ("day", _I), ("hour", _I))
+TIME_MODES = _schema(("business_id", _S), ("year", _I), ("month", _I), ("day", _I), ("hour", _I))
 RECENT_CHECKINS = _schema(("business_id", _S), ("checkins", _L))
 
 
@@ -58,24 +62,24 @@ def stream_recent_positive_reviews(spark: SparkSession, tables_dir: str, work: s
                                    as_of: _dt.date = DEFAULT_AS_OF, max_files: int | None = None) -> DataFrame:
     """Running recent positive reviews per business, over every review that has arrived."""
     ckpt, out = _folders(spark, "recent-positive-reviews", work)
-    run(start_complete(q.positive_review_counts(_reviews(spark, tables_dir, max_files), as_of), out, ckpt))
-    return read_result(spark, out, POSITIVE_COUNTS)
+    run(start_update(q.positive_review_counts(_reviews(spark, tables_dir, max_files), as_of), out, ckpt))
+    return read_latest(spark, out, POSITIVE_COUNTS, ["business_id"])
 
 
 def stream_review_word_counts(spark: SparkSession, tables_dir: str, work: str | None = None,
                               max_files: int | None = None) -> DataFrame:
     """Running word counts per sentiment."""
     ckpt, out = _folders(spark, "review-word-counts", work)
-    run(start_complete(q.word_counts(_reviews(spark, tables_dir, max_files)), out, ckpt))
-    return read_result(spark, out, WORD_COUNTS)
+    run(start_update(q.word_counts(_reviews(spark, tables_dir, max_files)), out, ckpt))
+    return read_latest(spark, out, WORD_COUNTS, ["sentiment", "word"])
 
 
 def stream_class_balance(spark: SparkSession, tables_dir: str, work: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Running review counts per sentiment label, plus the total."""
     ckpt, out = _folders(spark, "class-balance", work)
-    run(start_complete(q.label_counts(_reviews(spark, tables_dir, max_files)), out, ckpt, finish=q.with_total))
-    return read_result(spark, out, CLASS_BALANCE)
+    run(start_update(q.label_counts(_reviews(spark, tables_dir, max_files)), out, ckpt))
+    return q.with_total(read_latest(spark, out, CLASS_BALANCE, ["positive"]))
 
 
 def stream_score_reviews(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -106,9 +110,8 @@ def stream_checkin_modes(spark: SparkSession, tables_dir: str, work: str | None
     """Modal check-in times per business kept current as check-in rows arrive; businesses are static."""
     business = tables.business(spark, tables_dir)
     ckpt, out = _folders(spark, "checkin-modes", work)
-    modes = q.checkin_time_modes(_checkins(spark, tables_dir, max_files))
-    run(start_complete(modes, out, ckpt, finish=lambda batch: attach_city(batch, business)))
-    return read_result(spark, out, MODES)
+    run(start_update(q.checkin_time_modes(_checkins(spark, tables_dir, max_files)), out, ckpt))
+    return attach_city(read_latest(spark, out, TIME_MODES, ["business_id"]), business)
 
 
 def stream_recent_checkins(spark: SparkSession, tables_dir: str, work: str | None = None,

@@ -4,9 +4,12 @@ Each stream reads a table folder as new files arrive, keeps its progress and
 state in a checkpoint folder, and writes its current result to a table folder:
 
 * running aggregates (class balance, word counts, recent positive reviews,
-  check-in modes, trending businesses) keep their groups in the state store and
-  rewrite the complete result table after every micro-batch, so a restarted
-  batch simply writes the same table again;
+  check-in modes) keep their groups in the state store and write only the
+  groups each micro-batch changed, one folder per batch, merged on read by
+  keeping each group's latest row; a batch committed before a restart is not
+  written again;
+* the trending report keeps its per-business counts in the state store and
+  rewrites the report table after every micro-batch;
 * row-wise streams (recent check-ins per row, scores of arriving reviews)
   append to a file sink, which commits each batch exactly once.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,6 +55,40 @@ def start_complete(aggregate: DataFrame, result_path: str, checkpoint: str,
     return writer.start()
 
 
+def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, available_now: bool = True,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregation that writes only the groups each batch changed.
+
+    Batch ``b`` appends its changed groups (with their new totals) to
+    ``result_path/batch=b``; ``read_latest`` merges the batches into the current
+    table by keeping each group's row from its latest batch. A batch whose
+    output was committed before a restart is not written again, and a
+    replayed batch carries the same totals, so nothing is lost or counted
+    twice. Per batch the cost is the changed groups, not the whole table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{result_path}/batch={batch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("append").parquet(target)
+
+    writer = (aggregate.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_latest(spark: SparkSession, result_path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current table of a ``start_update`` stream: each group's row from its latest batch."""
+    if not path_exists(spark, result_path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(result_path)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
+    return latest.select(*[F.col(f.name) if f.name in keys else F.col("v").getField(f.name).alias(f.name)
+                           for f in schema.fields])
+
+
 def start_append(rows: DataFrame, result_path: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Run a row-wise stream into a Parquet file sink, committing each batch exactly once."""

@@ -75,3 +75,18 @@ def test_score_stream_matches_batch_scores(spark, scratch):
     batch = ops.predict_sentiment(model, spark.read.parquet(f"{d}/review.parquet")).select(
         "review_id", "probability", "prediction")
     assert same(scored, batch)
+
+
+def test_latest_batch_wins_and_repeats_collapse(spark, scratch):
+    from pyspark.sql import types as T
+
+    from revlens.streaming.runner import read_latest
+    out = os.path.join(scratch, "merged")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    spark.createDataFrame([("a", 1), ("b", 5)], schema).write.parquet(f"{out}/batch=0")
+    spark.createDataFrame([("a", 3)], schema).write.parquet(f"{out}/batch=1")
+    # A batch written twice (say, replayed after a failure) carries the same totals twice.
+    spark.createDataFrame([("c", 2), ("c", 2)], schema).write.parquet(f"{out}/batch=2")
+    got = sorted(tuple(r) for r in read_latest(spark, out, schema, ["k"]).collect())
+    assert got == [("a", 3), ("b", 5), ("c", 2)]
+    assert read_latest(spark, os.path.join(scratch, "missing"), schema, ["k"]).count() == 0
