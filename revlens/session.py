@@ -22,7 +22,10 @@ def build_session(master: str | None = None, app_name: str = "revlens",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Streaming state (per business, per word) can outgrow executor memory; keep it in RocksDB.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
