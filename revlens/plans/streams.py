@@ -59,26 +59,29 @@ def _checkins(spark: SparkSession, tables_dir: str, max_files: int | None) -> Da
 
 
 def stream_recent_positive_reviews(spark: SparkSession, tables_dir: str, work: str | None = None,
-                                   as_of: _dt.date = DEFAULT_AS_OF, max_files: int | None = None) -> DataFrame:
+                                   as_of: _dt.date = DEFAULT_AS_OF, max_files: int | None = None,
+                                   snapshot_every: int | None = 20) -> DataFrame:
     """Running recent positive reviews per business, over every review that has arrived."""
     ckpt, out = _folders(spark, "recent-positive-reviews", work)
-    run(start_update(q.positive_review_counts(_reviews(spark, tables_dir, max_files), as_of), out, ckpt))
+    counts = q.positive_review_counts(_reviews(spark, tables_dir, max_files), as_of)
+    run(start_update(counts, out, ckpt, ["business_id"], snapshot_every))
     return read_latest(spark, out, POSITIVE_COUNTS, ["business_id"])
 
 
 def stream_review_word_counts(spark: SparkSession, tables_dir: str, work: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int | None = None, snapshot_every: int | None = 20) -> DataFrame:
     """Running word counts per sentiment."""
     ckpt, out = _folders(spark, "review-word-counts", work)
-    run(start_update(q.word_counts(_reviews(spark, tables_dir, max_files)), out, ckpt))
+    run(start_update(q.word_counts(_reviews(spark, tables_dir, max_files)), out, ckpt, ["sentiment", "word"],
+                     snapshot_every))
     return read_latest(spark, out, WORD_COUNTS, ["sentiment", "word"])
 
 
 def stream_class_balance(spark: SparkSession, tables_dir: str, work: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None, snapshot_every: int | None = 20) -> DataFrame:
     """Running review counts per sentiment label, plus the total."""
     ckpt, out = _folders(spark, "class-balance", work)
-    run(start_update(q.label_counts(_reviews(spark, tables_dir, max_files)), out, ckpt))
+    run(start_update(q.label_counts(_reviews(spark, tables_dir, max_files)), out, ckpt, ["positive"], snapshot_every))
     return q.with_total(read_latest(spark, out, CLASS_BALANCE, ["positive"]))
 
 
@@ -106,11 +109,12 @@ def stream_trending_businesses(spark: SparkSession, tables_dir: str, work: str |
 
 
 def stream_checkin_modes(spark: SparkSession, tables_dir: str, work: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None, snapshot_every: int | None = 20) -> DataFrame:
     """Modal check-in times per business kept current as check-in rows arrive; businesses are static."""
     business = tables.business(spark, tables_dir)
     ckpt, out = _folders(spark, "checkin-modes", work)
-    run(start_update(q.checkin_time_modes(_checkins(spark, tables_dir, max_files)), out, ckpt))
+    run(start_update(q.checkin_time_modes(_checkins(spark, tables_dir, max_files)), out, ckpt, ["business_id"],
+                     snapshot_every))
     return attach_city(read_latest(spark, out, TIME_MODES, ["business_id"]), business)
 
 

@@ -55,22 +55,30 @@ def start_complete(aggregate: DataFrame, result_path: str, checkpoint: str,
     return writer.start()
 
 
-def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, available_now: bool = True,
+def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, keys: list[str],
+                 snapshot_every: int | None = 20, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Run a streaming aggregation that writes only the groups each batch changed.
 
     Batch ``b`` appends its changed groups (with their new totals) to
-    ``result_path/batch=b``; ``read_latest`` merges the batches into the current
-    table by keeping each group's row from its latest batch. A batch whose
-    output was committed before a restart is not written again, and a
-    replayed batch carries the same totals, so nothing is lost or counted
-    twice. Per batch the cost is the changed groups, not the whole table.
+    ``result_path/changes/batch=b``; ``read_latest`` merges them into the
+    current table by keeping each group's row from its latest batch. Every
+    ``snapshot_every`` batches the merged table is also written to
+    ``result_path/snapshots/upto=b``, so a reader merges one snapshot and the
+    changes after it, not the whole history. Outputs committed before a
+    restart are not written again, and a replayed batch carries the same
+    totals, so nothing is lost or counted twice. Nothing is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{result_path}/batch={batch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("append").parquet(target)
+        spark = batch.sparkSession
+        target = f"{result_path}/changes/batch={batch_id}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            batch.write.mode("append").parquet(target)
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            snapshot = f"{result_path}/snapshots/upto={batch_id}"
+            if not path_exists(spark, f"{snapshot}/_SUCCESS"):
+                merged = read_latest(spark, result_path, batch.schema, keys, upto=batch_id)
+                merged.write.mode("append").parquet(snapshot)
 
     writer = (aggregate.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -78,13 +86,43 @@ def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, availa
     return writer.start()
 
 
-def read_latest(spark: SparkSession, result_path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current table of a ``start_update`` stream: each group's row from its latest batch."""
-    if not path_exists(spark, result_path):
+def _latest_snapshot(spark: SparkSession, result_path: str, upto: int | None) -> int | None:
+    """The newest complete snapshot id (at most ``upto``), or None."""
+    folder = f"{result_path}/snapshots"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("upto="):]))
+    ids = [i for i in ids if upto is None or i <= upto]
+    return max(ids) if ids else None
+
+
+def read_latest(spark: SparkSession, result_path: str, schema: T.StructType, keys: list[str],
+                upto: int | None = None) -> DataFrame:
+    """The current table of a ``start_update`` stream: each group's row from its latest batch.
+
+    ``upto`` limits the merge to batches up to that id.
+    """
+    changes_path = f"{result_path}/changes"
+    if not path_exists(spark, changes_path):
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(result_path)
+    changes = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(
+        changes_path)
+    if upto is not None:
+        changes = changes.filter(F.col("batch") <= upto)
+    snapshot_id = _latest_snapshot(spark, result_path, upto)
+    if snapshot_id is not None:
+        snapshot = (spark.read.schema(schema).parquet(f"{result_path}/snapshots/upto={snapshot_id}")
+                    .withColumn("batch", F.lit(snapshot_id).cast("bigint")))
+        changes = snapshot.unionByName(changes.filter(F.col("batch") > snapshot_id))
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(*[F.col(f.name) if f.name in keys else F.col("v").getField(f.name).alias(f.name)
                            for f in schema.fields])
 

@@ -41,11 +41,11 @@ def second_wave(root, waves):
 def test_streams_resume_without_loss_or_double_counting(spark, arriving, scratch):
     root, waves = arriving
     runs = {
-        "positive": lambda w: streams.stream_recent_positive_reviews(spark, root, w, max_files=1),
-        "words": lambda w: streams.stream_review_word_counts(spark, root, w, max_files=2),
-        "balance": lambda w: streams.stream_class_balance(spark, root, w),
+        "positive": lambda w: streams.stream_recent_positive_reviews(spark, root, w, max_files=1, snapshot_every=2),
+        "words": lambda w: streams.stream_review_word_counts(spark, root, w, max_files=2, snapshot_every=1),
+        "balance": lambda w: streams.stream_class_balance(spark, root, w, max_files=1, snapshot_every=3),
         "trending": lambda w: streams.stream_trending_businesses(spark, root, w),
-        "modes": lambda w: streams.stream_checkin_modes(spark, root, w, max_files=1),
+        "modes": lambda w: streams.stream_checkin_modes(spark, root, w, max_files=1, snapshot_every=2),
         "checkins": lambda w: streams.stream_recent_checkins(spark, root, w),
     }
     work = {k: os.path.join(scratch, k) for k in runs}
@@ -83,10 +83,16 @@ def test_latest_batch_wins_and_repeats_collapse(spark, scratch):
     from revlens.streaming.runner import read_latest
     out = os.path.join(scratch, "merged")
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    spark.createDataFrame([("a", 1), ("b", 5)], schema).write.parquet(f"{out}/batch=0")
-    spark.createDataFrame([("a", 3)], schema).write.parquet(f"{out}/batch=1")
+    spark.createDataFrame([("a", 1), ("b", 5)], schema).write.parquet(f"{out}/changes/batch=0")
+    spark.createDataFrame([("a", 3)], schema).write.parquet(f"{out}/changes/batch=1")
     # A batch written twice (say, replayed after a failure) carries the same totals twice.
-    spark.createDataFrame([("c", 2), ("c", 2)], schema).write.parquet(f"{out}/batch=2")
+    spark.createDataFrame([("c", 2), ("c", 2)], schema).write.parquet(f"{out}/changes/batch=2")
     got = sorted(tuple(r) for r in read_latest(spark, out, schema, ["k"]).collect())
     assert got == [("a", 3), ("b", 5), ("c", 2)]
+    assert sorted(tuple(r) for r in read_latest(spark, out, schema, ["k"], upto=0).collect()) == [("a", 1), ("b", 5)]
+    # A snapshot up to batch 1 replaces the changes it covers; later changes still win.
+    spark.createDataFrame([("a", 3), ("b", 5)], schema).write.parquet(f"{out}/snapshots/upto=1")
+    spark.createDataFrame([("b", 9)], schema).write.parquet(f"{out}/changes/batch=3")
+    got = sorted(tuple(r) for r in read_latest(spark, out, schema, ["k"]).collect())
+    assert got == [("a", 3), ("b", 9), ("c", 2)]
     assert read_latest(spark, os.path.join(scratch, "missing"), schema, ["k"]).count() == 0
