@@ -70,3 +70,8 @@ def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet"
 def read_tables(spark: SparkSession, tables_dir: str, names: list[str], fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read several raw tables from one folder, keyed by name."""
     return {n: read_table(spark, table_path(tables_dir, n, fmt), n, fmt) for n in names}
+
+
+def read_json_table(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Read one raw table exported as JSON lines, with its declared schema."""
+    return read_table(spark, path, entity, fmt="json")

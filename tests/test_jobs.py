@@ -102,3 +102,17 @@ def test_model_folders_are_replaced_only_when_asked(spark, scratch):
     with pytest.raises(Exception):
         ratings.fit_and_save(spark, d, folder)
     ratings.fit_and_save(spark, d, folder, overwrite=True)
+
+
+def test_save_and_load_models(spark, scratch):
+    from revlens.plans import ratings, sentiment
+    from revlens.sources.models import load_rating_model, load_sentiment_model, save_model
+    d = tables_dir("sf0.001")
+    model, _ = sentiment.fit_and_save(spark, d)
+    save_model(model, os.path.join(scratch, "s"))
+    assert len(load_sentiment_model(os.path.join(scratch, "s")).stages) == len(model.stages)
+    with pytest.raises(Exception):
+        save_model(model, os.path.join(scratch, "s"))
+    rating, _ = ratings.fit_and_save(spark, d)
+    save_model(rating, os.path.join(scratch, "r"))
+    assert load_rating_model(spark, os.path.join(scratch, "r")).user_index.count() == rating.user_index.count()
