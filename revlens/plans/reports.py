@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.config import DEFAULT_AS_OF
+from revlens.functions import calendar_time
 from revlens.operators import parsing
 from revlens.operators import reports as ops
 from revlens.plans import tables
 
+LOG = logging.getLogger("revlens")
+
 
 def read_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business table with its six declared columns, every row kept."""
     return tables.business(spark, tables_dir)
 
 
-def read_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews with the review time parsed; every row kept."""
-    return parsing.review_with_time(tables.review(spark, tables_dir))
+def read_review(spark: SparkSession, tables_dir: str, report_unparsed: bool = True) -> DataFrame:
+    """Reviews with the review time parsed; every row kept.
+
+    With ``report_unparsed`` the number of rows whose date is not a real
+    ``yyyy-MM-dd HH:mm:ss`` time is counted (one aggregate over the date
+    column) and logged.
+    """
+    reviews = tables.review(spark, tables_dir)
+    if report_unparsed:
+        row = reviews.agg(F.count(F.lit(1)).alias("rows"),
+                          F.count_if(calendar_time("date").isNull()).alias("unparsed")).first()
+        LOG.info("review dates: %d of %d rows could not be parsed", row["unparsed"], row["rows"])
+    return parsing.review_with_time(reviews)
 
 
 def read_reviewer(spark: SparkSession, tables_dir: str) -> DataFrame:
