@@ -43,17 +43,18 @@ def checkin_list_counts(checkin: DataFrame) -> DataFrame:
             .select("business_id", list_length("date").alias("checkin_count")))
 
 
-def business_checkin_counts(business: DataFrame, checkin: DataFrame) -> DataFrame:
+def business_checkin_counts(business: DataFrame, checkin: DataFrame, ordered: bool = True) -> DataFrame:
     """Each business row paired with each of its check-in rows, with the list length.
 
     Pairs with a null name, city, open flag, review count, stars or list are
     dropped, so this is an inner join; repeated rows on either side multiply.
-    Largest lists first.
+    Largest lists first, unless ``ordered`` is false (for inputs of further
+    aggregation).
     """
     listed = business.dropna(subset=["business_id", "name", "city", "is_open", "review_count", "stars"])
-    return (listed.join(checkin_list_counts(checkin), "business_id")
-            .select("name", "city", "is_open", "review_count", "stars", "checkin_count")
-            .orderBy(F.desc("checkin_count")))
+    pairs = (listed.join(checkin_list_counts(checkin), "business_id")
+             .select("name", "city", "is_open", "review_count", "stars", "checkin_count"))
+    return pairs.orderBy(F.desc("checkin_count")) if ordered else pairs
 
 # ---------------------------------------------------------------- words
 

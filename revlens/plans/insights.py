@@ -33,7 +33,8 @@ def open_closed_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checkin_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.business_checkin_counts(tables.business(spark, tables_dir), tables.checkin(spark, tables_dir))
+    return reports.business_checkin_counts(tables.business(spark, tables_dir), tables.checkin(spark, tables_dir),
+                                           ordered=False)
 
 
 def top_cities_by_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
