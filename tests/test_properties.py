@@ -114,3 +114,50 @@ def test_running_sums_and_positions_match_a_sequential_scan(spark, vals, parts):
     for i, (k, v) in enumerate(sorted(vals, reverse=True)):
         total += v
         assert sums[k] == total and pos[k] == i
+
+
+def java_split(text: str, sep_pattern: str) -> list[str]:
+    """Java's String.split(regex): no match gives the whole string; trailing empty pieces are dropped."""
+    import re
+    if re.search(sep_pattern, text) is None:
+        return [text]
+    parts = re.split(sep_pattern, text)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def brute_force_words(text: str) -> list[str]:
+    """Replace non-word runs by a space, lower-case, split on single spaces (the word-report rule)."""
+    import re
+    return java_split(re.sub(r"[^A-Za-z0-9_]+", " ", text).lower(), " ")
+
+
+texts = st.text(alphabet=st.sampled_from(list("aZ9_ x!.,'\n") + ["é", "😀", "中", "\u212a", "\u0130"]), max_size=25)
+
+
+@SETTINGS
+@given(batch=st.lists(st.tuples(texts, st.sampled_from([1.0, 3.0, 4.0, 5.0])), min_size=1, max_size=12))
+def test_word_counts_match_brute_force(spark, batch):
+    from collections import Counter
+
+    from revlens.functions import ENGLISH_STOP_WORDS
+    from revlens.operators.reports import word_counts
+    df = spark.createDataFrame(batch, "text string, stars double")
+    got = {(r.sentiment, r.word): r["count"] for r in word_counts(df).collect()}
+    expected = Counter()
+    for text, stars in batch:
+        sentiment = "positive" if stars > 3 else "negative"
+        for w in brute_force_words(text):
+            if w not in ENGLISH_STOP_WORDS:
+                expected[(sentiment, w)] += 1
+    assert got == dict(expected)
+
+
+@SETTINGS
+@given(lists=st.lists(st.text(alphabet=st.sampled_from(list("ab ,")), max_size=12), min_size=1, max_size=15))
+def test_list_length_matches_java_split(spark, lists):
+    from revlens.functions import list_length
+    df = spark.createDataFrame([(s,) for s in lists], "s string")
+    got = [r[0] for r in df.select(list_length("s")).collect()]
+    assert got == [len(java_split(s, ",")) for s in lists]
