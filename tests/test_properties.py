@@ -161,3 +161,33 @@ def test_list_length_matches_java_split(spark, lists):
     df = spark.createDataFrame([(s,) for s in lists], "s string")
     got = [r[0] for r in df.select(list_length("s")).collect()]
     assert got == [len(java_split(s, ",")) for s in lists]
+
+
+def strict_time(s: str):
+    """Brute force: exactly yyyy-MM-dd HH:mm:ss with ASCII digits, and a real calendar time."""
+    import datetime as dt
+    import re
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", s) is None:
+        return None
+    try:
+        return dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+times = st.builds(lambda y, mo, d, h, mi, se, form: form.format(y=y, mo=mo, d=d, h=h, mi=mi, se=se),
+                  st.integers(1900, 2030), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+                  st.integers(0, 61), st.integers(0, 61),
+                  st.sampled_from(["{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{se:02d}",
+                                   "{y:04d}-{mo}-{d} {h}:{mi}:{se}", "{y:04d}-{mo:02d}-{d:02d}T{h:02d}:{mi:02d}:{se:02d}Z",
+                                   " {y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{se:02d}",
+                                   "{d:02d}-{mo:02d}-{y:04d} {h:02d}:{mi:02d}:{se:02d}",
+                                   "{y:04d}/{mo:02d}/{d:02d} {h:02d}:{mi:02d}:{se:02d}"]))
+
+
+@SETTINGS
+@given(samples=st.lists(times, min_size=1, max_size=30))
+def test_calendar_time_matches_strict_parse(spark, samples):
+    from revlens.functions import calendar_time
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    assert [r[0] for r in df.select(calendar_time("s")).collect()] == [strict_time(s) for s in samples]
