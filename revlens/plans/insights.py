@@ -46,10 +46,12 @@ def open_closed_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_weights_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 60 leading words of positive reviews with counts scaled to the largest, for a word cloud."""
     return ops.word_weights(reports.top_words_positive(tables.review(spark, tables_dir)))
 
 
 def word_weights_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 60 leading words of negative reviews with counts scaled to the largest, for a word cloud."""
     return ops.word_weights(reports.top_words_negative(tables.review(spark, tables_dir)))
 
 

@@ -29,6 +29,7 @@ def rating_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense indexes of members and businesses, most frequent in training first."""
     train, _ = _sides(spark, tables_dir)
     users, items = ops.dense_index(train, "user_id"), ops.dense_index(train, "business_id")
     return ops.index_table(ops.RatingModel(users, items, None))
@@ -63,6 +64,7 @@ def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE and R squared of held-out predictions."""
     return ops.regression_metrics(predict_ratings(spark, tables_dir))
 
 

@@ -102,6 +102,7 @@ def precision_recall_by_threshold(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def sentiment_baseline_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the classifier next to the majority-class rate."""
     return ops.baseline_accuracy(_scored(spark, tables_dir))
 
 
