@@ -191,3 +191,22 @@ def test_calendar_time_matches_strict_parse(spark, samples):
     from revlens.functions import calendar_time
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     assert [r[0] for r in df.select(calendar_time("s")).collect()] == [strict_time(s) for s in samples]
+
+
+@SETTINGS
+@given(vals=st.lists(st.floats(-100, 100, allow_nan=False), min_size=3, max_size=40))
+def test_snapped_density_stays_close_to_exact(spark, vals):
+    import statistics
+
+    from hypothesis import assume
+    spread = max(vals) - min(vals)
+    bandwidth = statistics.stdev(vals) * len(vals) ** -0.2 if spread > 0 else 0.0
+    # The bound holds while half a snapping step is small against the bandwidth.
+    assume(bandwidth == 0.0 or spread / 200000 <= bandwidth / 100)
+    df = long_df(spark, vals)
+    exact = {r.point: r.density for r in stats.kernel_density(df).collect()}
+    snapped = {r.point: r.density for r in stats.kernel_density(df, resolution=100000).collect()}
+    assert exact.keys() == snapped.keys()
+    if exact:
+        peak = max(exact.values())
+        assert all(abs(exact[k] - snapped[k]) <= 1e-3 * peak for k in exact)
