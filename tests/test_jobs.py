@@ -65,12 +65,22 @@ def test_write_csv_report_query(spark, scratch):
 
 
 def test_eda_job(spark, scratch):
+    from revlens.plans import insights, stats
+    from tests.compare import normalise
+    d = tables_dir("sf0.01")
     out = os.path.join(scratch, "eda")
-    counts = {r.report: r.rows for r in jobs.review_eda_job(spark, tables_dir("sf0.01"), out).collect()}
+    counts = {r.report: r.rows for r in jobs.review_eda_job(spark, d, out).collect()}
     assert counts["user_correlation_matrix"] == 16 and counts["linear_fits"] == 7
     assert counts["top_cities_by_businesses"] == 10
     for name in counts:
         assert os.path.isdir(os.path.join(out, name))
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    for module, name in [(insights, "top_cities_by_reviews"), (insights, "open_closed_share"),
+                         (insights, "peak_time_profile"), (stats, "value_histograms"), (stats, "linear_fits"),
+                         (stats, "user_correlation_matrix")]:
+        written = sorted(normalise([tuple(r) for r in spark.read.parquet(os.path.join(out, name)).collect()]), key=key)
+        direct = sorted(normalise([tuple(r) for r in getattr(module, name)(spark, d).collect()]), key=key)
+        assert written == direct, name
 
 
 def test_schema_validation(spark, scratch):
