@@ -3,8 +3,8 @@
 Each function streams a table of ``tables_dir`` (the review or check-in rows),
 runs until everything available is processed, and returns the result table.
 Running aggregates write only the groups each batch changed and are merged on
-read; the trending stream rewrites its (small) report after every batch, and
-row-wise streams append to a file sink.
+read; the trending stream also rewrites its (small) report after every batch,
+and row-wise streams append to a file sink.
 Pass the same ``work`` folder again to resume from the checkpoint: rows already
 counted are not counted twice, and new files are picked up. Without ``work`` a
 fresh folder under the session's checkpoint root is used.
@@ -19,15 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.config import DEFAULT_AS_OF
+from revlens.config import DEFAULT_AS_OF, REVIEW_MORE_THAN
 from revlens.operators.reports import attach_city
 from revlens.plans import tables
 from revlens.schemas import CHECKIN, REVIEW
 from revlens.session import work_dir
 from revlens.sources.tables import table_path
 from revlens.streaming import queries as q
-from revlens.streaming.runner import (read_latest, read_result, read_stream, run, start_append, start_complete,
-                                     start_update)
+from revlens.streaming.runner import read_latest, read_result, read_stream, run, start_append, start_update
 
 _S, _L, _D, _I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
 
@@ -99,13 +98,30 @@ def stream_score_reviews(spark: SparkSession, tables_dir: str, work: str | None
 
 
 def stream_trending_businesses(spark: SparkSession, tables_dir: str, work: str | None = None,
-                               as_of: _dt.date = DEFAULT_AS_OF, max_files: int | None = None) -> DataFrame:
-    """The trending report kept current as reviews arrive; check-ins and businesses are static."""
+                               as_of: _dt.date = DEFAULT_AS_OF, max_files: int | None = None,
+                               snapshot_every: int | None = 20) -> DataFrame:
+    """The trending report kept current as reviews arrive; check-ins and businesses are static.
+
+    Counts only grow, so a business above the cut-off stays above it: the
+    stream emits only businesses above the cut-off whose counts changed, and
+    after every batch rewrites the report table from those rows and the
+    static tables.
+    """
     business, checkin = tables.business(spark, tables_dir), tables.checkin(spark, tables_dir)
     ckpt, out = _folders(spark, "trending-businesses", work)
+    report = f"{out}/report"
     counts = q.positive_review_counts(_reviews(spark, tables_dir, max_files), as_of)
-    run(start_complete(counts, out, ckpt, finish=lambda batch: q.trending_from_counts(batch, checkin, business, as_of)))
-    return read_result(spark, out, TRENDING).orderBy(F.desc_nulls_last("checkins"), F.desc("positive_reviews"))
+    above = counts.filter(F.col("positive_reviews") > REVIEW_MORE_THAN)
+
+    def publish(session: SparkSession, batch_id: int | None) -> None:
+        current = read_latest(session, f"{out}/counts", POSITIVE_COUNTS, ["business_id"], upto=batch_id)
+        q.trending_from_counts(current, checkin, business, as_of).write.mode("overwrite").parquet(report)
+
+    run(start_update(above, f"{out}/counts", ckpt, ["business_id"], snapshot_every, publish=publish))
+    # Rebuild once more from everything stored, so that changed check-in or business tables show even
+    # when no new review arrived.
+    publish(spark, None)
+    return read_result(spark, report, TRENDING).orderBy(F.desc_nulls_last("checkins"), F.desc("positive_reviews"))
 
 
 def stream_checkin_modes(spark: SparkSession, tables_dir: str, work: str | None = None,

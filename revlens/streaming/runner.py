@@ -57,7 +57,8 @@ def start_complete(aggregate: DataFrame, result_path: str, checkpoint: str,
 
 def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, keys: list[str],
                  snapshot_every: int | None = 20, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
+                 processing_time: str | None = None,
+                 publish: Callable[[SparkSession, int], None] | None = None) -> StreamingQuery:
     """Run a streaming aggregation that writes only the groups each batch changed.
 
     Batch ``b`` appends its changed groups (with their new totals) to
@@ -68,6 +69,8 @@ def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, keys:
     changes after it, not the whole history. Outputs committed before a
     restart are not written again, and a replayed batch carries the same
     totals, so nothing is lost or counted twice. Nothing is ever deleted.
+    ``publish(spark, batch_id)``, when given, runs after each batch's output is
+    stored, for example to rewrite a report built from the merged table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,6 +82,8 @@ def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, keys:
             if not path_exists(spark, f"{snapshot}/_SUCCESS"):
                 merged = read_latest(spark, result_path, batch.schema, keys, upto=batch_id)
                 merged.write.mode("append").parquet(snapshot)
+        if publish is not None:
+            publish(spark, batch_id)
 
     writer = (aggregate.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
