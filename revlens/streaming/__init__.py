@@ -8,8 +8,9 @@ state in a checkpoint folder, and writes its current result to a table folder:
   groups each micro-batch changed, one folder per batch, merged on read by
   keeping each group's latest row; a batch committed before a restart is not
   written again;
-* the trending report keeps its per-business counts in the state store and
-  rewrites the report table after every micro-batch;
+* the trending report keeps its per-business counts in the state store, emits
+  only businesses above the cut-off whose counts changed, and rewrites the
+  report table from them after every micro-batch;
 * row-wise streams (recent check-ins per row, scores of arriving reviews)
   append to a file sink, which commits each batch exactly once.
 
