@@ -35,26 +35,6 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.load(stream_source(spark, path))
 
 
-def start_complete(aggregate: DataFrame, result_path: str, checkpoint: str,
-                   finish: Callable[[DataFrame], DataFrame] | None = None,
-                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation, rewriting the full result table after every batch.
-
-    ``finish`` turns the complete aggregate of a batch into the table to write
-    (filters, joins with static tables, extra rows). Rewriting the whole table
-    makes every batch idempotent: a batch replayed after a restart writes the
-    same rows again.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(result_path)
-
-    writer = (aggregate.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
 def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, keys: list[str],
                  snapshot_every: int | None = 20, available_now: bool = True,
                  processing_time: str | None = None,
