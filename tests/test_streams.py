@@ -96,3 +96,19 @@ def test_latest_batch_wins_and_repeats_collapse(spark, scratch):
     got = sorted(tuple(r) for r in read_latest(spark, out, schema, ["k"]).collect())
     assert got == [("a", 3), ("b", 9), ("c", 2)]
     assert read_latest(spark, os.path.join(scratch, "missing"), schema, ["k"]).count() == 0
+
+
+def test_continuous_stream_can_run_and_stop(spark, scratch):
+    from revlens.schemas import REVIEW
+    from revlens.streaming import queries as q
+    from revlens.streaming.runner import read_latest, read_stream, start_update
+    d = tables_dir("odd")
+    stream = read_stream(spark, f"{d}/review.parquet", REVIEW)
+    query = start_update(q.label_counts(stream), os.path.join(scratch, "out"), os.path.join(scratch, "ck"),
+                         ["positive"], available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = q.with_total(read_latest(spark, os.path.join(scratch, "out"), streams.CLASS_BALANCE, ["positive"]))
+    assert same(got, sentiment.class_balance(spark, d))
