@@ -210,3 +210,31 @@ def test_snapped_density_stays_close_to_exact(spark, vals):
     if exact:
         peak = max(exact.values())
         assert all(abs(exact[k] - snapped[k]) <= 1e-3 * peak for k in exact)
+
+
+def java_join_year(text: str):
+    """The text before the first '-' of the part before the first space, read as a 32-bit integer."""
+    import re
+    head = text.partition(" ")[0].partition("-")[0]
+    if re.fullmatch(r"[+]?[0-9]+", head) is None:
+        return None
+    value = int(head)
+    return value if value < 2 ** 31 else None
+
+
+signups = st.text(alphabet=st.sampled_from(list("0129-/ :+x")), max_size=16)
+
+
+@SETTINGS
+@given(values=st.lists(signups, min_size=1, max_size=20))
+def test_join_year_matches_java_parsing(spark, values):
+    import datetime as dt
+
+    from revlens.operators.reports import user_details
+    rows = [(f"u{i}", 1, 4.0, v, "None") for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "user_id string, review_count bigint, average_stars double, "
+                                     "yelping_since string, friends string")
+    got = {r.user_id: r.yelping_for for r in user_details(df, dt.date(2024, 7, 1)).collect()}
+    expected = {f"u{i}": 2024 - y for i, v in enumerate(values) if (y := java_join_year(v)) is not None
+                and -2 ** 31 <= 2024 - y}
+    assert got == expected
