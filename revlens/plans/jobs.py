@@ -25,7 +25,8 @@ from revlens.operators import insights, reports, stats
 from revlens.plans import tables
 from revlens.plans.stats import MEMBER_COLUMNS, MEMBER_PAIRS, TRENDING_PAIRS
 from revlens.session import work_dir
-from revlens.sources.csv_reports import path_exists, read_csv_report
+from revlens.sources.files import path_exists
+from revlens.sources.csv_reports import read_csv_report
 from revlens.sources.csv_reports import write_csv_report as write_csv_file
 
 # Report name (its folder) and the query it holds, in the order they are written.

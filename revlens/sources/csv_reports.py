@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -21,14 +22,6 @@ _CSV_OPTIONS = {
 }
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def write_csv_report(df: DataFrame, path: str, single_file: bool = True, overwrite: bool = False) -> None:
     """Write ``df`` as a headed CSV report in folder ``path``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from revlens.schemas import TABLES
+from revlens.sources.files import modified_millis
 
 _WIDENING = {
     T.LongType(): (T.IntegerType(), T.ShortType(), T.ByteType()),
@@ -41,13 +42,6 @@ def validate_columns(found: T.StructType, declared: T.StructType, where: str) ->
 _CHECKED: set[tuple[str, str, int, str]] = set()
 
 
-def _modified(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(hpath).getModificationTime())
-
-
 def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table (``business``, ``checkin``, ``review`` or ``reviewer``).
 
@@ -57,7 +51,7 @@ def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet"
     """
     declared = TABLES[entity]
     if fmt == "parquet":
-        key = (spark.sparkContext.applicationId, path, _modified(spark, path), entity)
+        key = (spark.sparkContext.applicationId, path, modified_millis(spark, path), entity)
         if key not in _CHECKED:
             validate_columns(spark.read.parquet(path).schema, declared, path)
             _CHECKED.add(key)

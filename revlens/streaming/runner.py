@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from revlens.sources.csv_reports import path_exists
+from revlens.sources.files import child_names, is_file, path_exists
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -18,10 +18,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
     File streams watch folders. A single file is watched through a glob that
     matches only that file (its last character as a one-letter class).
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -74,16 +71,8 @@ def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, keys:
 def _latest_snapshot(spark: SparkSession, result_path: str, upto: int | None) -> int | None:
     """The newest complete snapshot id (at most ``upto``), or None."""
     folder = f"{result_path}/snapshots"
-    if not path_exists(spark, folder):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len("upto="):]))
+    ids = [int(name[len("upto="):]) for name in child_names(spark, folder)
+           if name.startswith("upto=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")]
     ids = [i for i in ids if upto is None or i <= upto]
     return max(ids) if ids else None
 
