@@ -126,3 +126,14 @@ def test_save_and_load_models(spark, scratch):
     rating, _ = ratings.fit_and_save(spark, d)
     save_model(rating, os.path.join(scratch, "r"))
     assert load_rating_model(spark, os.path.join(scratch, "r")).user_index.count() == rating.user_index.count()
+
+
+def test_read_review_reports_unparsed_dates(spark, caplog):
+    import logging
+
+    from revlens.plans import reports
+    with caplog.at_level(logging.INFO, logger="revlens"):
+        df = reports.read_review(spark, tables_dir("odd"))
+    assert any("could not be parsed" in r.getMessage() for r in caplog.records)
+    unparsed = df.filter("review_time IS NULL").count()
+    assert any(r.getMessage().startswith(f"review dates: {unparsed} of ") for r in caplog.records)
