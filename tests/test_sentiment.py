@@ -107,3 +107,14 @@ def test_classifier_beats_majority_and_reloads(spark):
     assert recalls == sorted(recalls) and curve[-1].recall == 1.0
     weights = plans.train_sentiment_model(spark, d)
     assert weights.count() == 5001 and weights.filter(F.col("bucket").isNull()).count() == 1
+
+
+def test_identical_texts_score_identically(spark):
+    d = tables_dir("odd")
+    model, _ = plans.fit_and_save(spark, d)
+    reviews = spark.read.parquet(f"{d}/review.parquet")
+    scored = ops.predict_sentiment(model, reviews, keep=["text"])
+    spread = (scored.groupBy(F.coalesce("text", F.lit("")).alias("t"))
+              .agg(F.countDistinct("probability").alias("scores"), F.count(F.lit(1)).alias("rows")))
+    assert spread.filter(F.col("rows") > 1).count() > 0
+    assert spread.filter(F.col("scores") > 1).count() == 0
