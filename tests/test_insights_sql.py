@@ -36,3 +36,16 @@ def test_city_rollup_reproduces_top_lists(spark, folder):
     best = [r.city for r in roll.orderBy(F.desc_nulls_last("mean_stars"), F.desc_nulls_last("mean_review_count"),
                                          "city").limit(10).collect()]
     assert best == [r.city for r in insights.best_rated_cities(spark, d).collect()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_peak_time_profile_sums_to_mode_rows(spark, folder):
+    from pyspark.sql import functions as F
+
+    from revlens.plans import reports
+    d = tables_dir(folder)
+    modes = reports.checkin_modes(spark, d)
+    profile = insights.peak_time_profile(spark, d)
+    sums = {r.unit: r.total for r in profile.groupBy("unit").agg(F.sum("businesses").alias("total")).collect()}
+    for unit in ("year", "month", "day", "hour"):
+        assert sums[unit] == modes.filter(F.col(unit).isNotNull()).count()
