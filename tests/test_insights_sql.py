@@ -36,6 +36,13 @@ def test_city_rollup_reproduces_top_lists(spark, folder):
     best = [r.city for r in roll.orderBy(F.desc_nulls_last("mean_stars"), F.desc_nulls_last("mean_review_count"),
                                          "city").limit(10).collect()]
     assert best == [r.city for r in insights.best_rated_cities(spark, d).collect()]
+    worst = [r.city for r in roll.filter(F.col("mean_stars").isNotNull())
+             .orderBy("mean_stars", F.desc_nulls_last("mean_review_count"), "city").limit(10).collect()]
+    assert worst == [r.city for r in insights.worst_rated_cities(spark, d).collect()]
+    by_count = [(r.city, r.businesses) for r in roll.orderBy(F.desc("businesses"), "city").limit(10).collect()]
+    named = [(r.city, r["count"]) for r in insights.top_cities_by_businesses(spark, d).collect()
+             if r.city not in (None, "")]
+    assert by_count[:len(named)] == named[:len(by_count)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
