@@ -153,3 +153,9 @@ def test_report_job_reads_json(edge, spark, tmp_path):
     counts = {r.report: r.rows for r in jobs.review_report_job(spark, root, str(tmp_path / "out"), as_of=AS_OF,
                                                                 fmt="json").collect()}
     assert counts["businessByReviews"] == 4 and counts["checkinStats"] == 4 and counts["topReviews"] == 4
+
+
+def test_read_json_table_matches_read_table(edge, spark):
+    from revlens.sources.tables import read_json_table
+    path = edge["review"].inputFiles()[0]
+    assert rows(read_json_table(spark, path, "review")) == rows(edge["review"])
