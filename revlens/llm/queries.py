@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, language_id, licenses, mixing, quality, token_counts
+from revlens.llm import bpe, language_id, licenses, mixing, passages, quality, token_counts
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,3 +59,9 @@ def encode_documents(spark: SparkSession, tables: str, tokenizers: str | None =
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept_sha256``: every document without passages of 35 words that occur elsewhere."""
+    cut = passages.remove_repeats(_documents(spark, tables).select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))

@@ -52,7 +52,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for each start and end."""
     up, down = _Powers.upto(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -63,7 +63,7 @@ def _sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of ``size`` consecutive word hashes, by its first word; empty if there are fewer."""
     starts = np.arange(max(0, len(hashes) - size + 1))
-    return _sequence_hashes(hashes, starts, starts + size)
+    return sequence_hashes(hashes, starts, starts + size)
 
 
 @dataclass
@@ -119,5 +119,20 @@ def _chunk(first: int, data: np.ndarray, offsets: np.ndarray, is_word: np.ndarra
     begins[inner] = inside[inner]
     stops[inner - 1] = inside[inner - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(first, data, starts, ends, _sequence_hashes(values[data], starts, ends),
+    return Words(first, data, starts, ends, sequence_hashes(values[data], starts, ends),
                  np.searchsorted(starts, offsets))
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.StringArray:
+    """The chosen words of each text of a chunk, joined by one space."""
+    starts, sizes = words.starts[keep], (words.ends - words.starts)[keep] + 1
+    places = np.concatenate([[0], np.cumsum(sizes)])
+    source = np.repeat(starts - places[:-1], sizes) + np.arange(places[-1])
+    out = np.append(words.data, np.uint8(0x20))[source]
+    out[places[1:] - 1] = 0x20
+    # Each text ends with a space too many.
+    bounds = places[np.concatenate([[0], np.cumsum(keep)])[words.bounds]]
+    last = bounds[1:][np.diff(bounds) > 0] - 1
+    out = np.delete(out, last)
+    offsets = bounds - np.concatenate([[0], np.cumsum(np.diff(bounds) > 0)])
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(out.tobytes()))
