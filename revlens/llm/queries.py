@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, language_id, licenses, mixing, passages, quality, token_counts
+from revlens.llm import bpe, language_id, licenses, mixing, near_duplicates, passages, quality, token_counts
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,3 +65,8 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256``: every document without passages of 35 words that occur elsewhere."""
     cut = passages.remove_repeats(_documents(spark, tables).select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept``: groups of documents with 85 % of their word shingles in common."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, tables), percent=85).drop("text_key")
