@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, language_id, licenses, mixing, near_duplicates, passages, quality, token_counts
+from revlens.llm import bpe, language_id, licenses, mixing, near_duplicates, near_vectors, passages, quality, token_counts
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,3 +70,8 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: groups of documents with 85 % of their word shingles in common."""
     return near_duplicates.near_duplicate_groups(_documents(spark, tables), percent=85).drop("text_key")
+
+
+def group_near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``: groups of embeddings with a cosine of 0.95 or more."""
+    return near_vectors.near_vector_groups(spark.read.parquet(f"{tables}/embeddings.parquet"))
