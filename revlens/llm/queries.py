@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, language_id, licenses, mixing, near_duplicates, near_vectors, passages, quality, token_counts
+from revlens.llm import (
+    bpe,
+    language_id,
+    licenses,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    passages,
+    pseudo_likelihood,
+    quality,
+    token_counts,
+)
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,3 +86,9 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: groups of embeddings with a cosine of 0.95 or more."""
     return near_vectors.near_vector_groups(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def score_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """``doc_id, n_words, log_likelihood, mean_log_likelihood``: every document under a model trained on all of them."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    return pseudo_likelihood.score_texts(docs, pseudo_likelihood.train_model(docs)).drop("text")
