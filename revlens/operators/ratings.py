@@ -77,11 +77,17 @@ def _indexed(df: DataFrame, model: RatingModel, user_col: str = "uidx", item_col
 
 
 def train_ratings(train: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_MAX_ITER,
-                  reg_param: float = ALS_REG_PARAM, seed: int = ALS_SEED) -> RatingModel:
-    """Index the training ratings and fit explicit, non-negative ALS on them."""
+                  reg_param: float = ALS_REG_PARAM, seed: int = ALS_SEED, blocks: int | None = None) -> RatingModel:
+    """Index the training ratings and fit explicit, non-negative ALS on them.
+
+    Members and businesses are each dealt over ``blocks`` blocks, by default as
+    many as the cluster runs tasks at once (10 at least).
+    """
+    blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     users, items = dense_index(train, "user_id"), dense_index(train, "business_id")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, nonnegative=True, implicitPrefs=False,
-              seed=seed, coldStartStrategy="drop", userCol="uidx", itemCol="bidx", ratingCol="stars")
+              seed=seed, coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks,
+              userCol="uidx", itemCol="bidx", ratingCol="stars")
     partial = RatingModel(users, items, None)
     fitted = als.fit(_indexed(train, partial))
     return RatingModel(users, items, fitted)

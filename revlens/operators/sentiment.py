@@ -41,8 +41,14 @@ def label_sentiment(review: DataFrame) -> DataFrame:
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:
-    """Review count per label plus a total row with a null label, in one scan (a roll-up)."""
-    return labelled.rollup("positive").agg(F.count(F.lit(1)).alias("count"))
+    """Review count per label plus a total row with a null label; for no reviews, a total of 0."""
+    return with_total(labelled.groupBy("positive").agg(F.count(F.lit(1)).alias("count")))
+
+
+def with_total(counts: DataFrame) -> DataFrame:
+    """Counts per label plus a total row with a null label."""
+    total = F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")
+    return counts.unionByName(counts.agg(F.lit(None).cast("double").alias("positive"), total.alias("count")))
 
 
 def sentiment_split(review: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -127,13 +133,12 @@ def remove_stop_words(tokens: DataFrame) -> DataFrame:
 def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, keep: list[str] | None = None) -> DataFrame:
     """One row per (review row, hash bucket) with its token count, from the classifier's hash.
 
-    The hashed vector's JSON form lists its nonzero buckets, which are exploded
-    without ever building a dense array.
+    The stored form of the hashed vector lists its nonzero buckets, which are
+    exploded without ever building a dense array.
     """
     keep = keep or ["review_id"]
     hashed = _hasher("tokens", num_features).transform(tokens)
-    sparse = F.from_json(F.to_json(F.struct("tf")), "struct<tf: struct<indices: array<int>, values: array<double>>>")
-    entries = hashed.select(*keep, sparse.getField("tf").alias("v")).select(
+    entries = hashed.select(*keep, F.unwrap_udt("tf").alias("v")).select(
         *keep, F.explode(F.arrays_zip(F.col("v.indices").alias("bucket"), F.col("v.values").alias("count"))).alias("e"))
     return entries.select(*keep, F.col("e.bucket").alias("bucket"), F.col("e.count").alias("count"))
 
@@ -171,13 +176,14 @@ def precision_recall_by_threshold(scored: DataFrame, score: str = "prediction",
     Rows are first reduced to one per distinct score (``digits`` rounds scores
     such as probabilities). The running counts over the scores in descending
     order are distributed prefix sums, so even one row per review never meets
-    in a single task; the number of positives is a scalar subquery.
+    in a single task. The last running count is the number of positives, so the
+    rows are scored once.
     """
     s = F.col(score) if digits is None else F.round(F.col(score), digits)
     per_score = scored.groupBy(s.cast("double").alias("threshold")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).alias("tp"))
-    positives = per_score.select(F.sum("tp")).scalar()
     running = running_sums(per_score, [F.desc("threshold")], ["n", "tp"])
+    positives = running.select(F.max("tp_running")).scalar()
     return (running.select("threshold", (F.col("tp_running") / F.col("n_running")).alias("precision"),
                            F.try_divide(F.col("tp_running"), positives).cast("double").alias("recall"))
             .orderBy(F.desc("threshold")))

@@ -8,7 +8,7 @@ Parquet. Both return one row per output with its row count. Each output is
 persisted while it is written, and counted from that copy, so no report is
 computed twice.
 
-Inputs read by several reports are persisted for the duration of the job.
+The word counts that two reports share are persisted for the duration of the job.
 """
 
 from __future__ import annotations
@@ -36,6 +36,17 @@ REPORT_NAMES = ("businessByReviews", "businessByCity", "businessByIsOpen", "busi
 _COUNTS = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+#: Row order of the ordered reports: columns, each with whether it ascends.
+REPORT_ORDER = {
+    "businessByReviews": (("stars", False), ("review_count", False)),
+    "businessByCity": (("count", False),),
+    "businessCheckins": (("checkin_count", False),),
+    "topReviews": (("count", False), ("word", True)),
+    "worstReviews": (("count", False), ("word", True)),
+    "trendingBusiness": (("checkins", False), ("positive_reviews", False)),
+}
+
+
 def _write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Write ``df`` and return its row count, computing it once.
 
@@ -74,10 +85,8 @@ def standard_reports(business: DataFrame, checkin: DataFrame, review: DataFrame,
 
 
 def _inputs(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> tuple[DataFrame, ...]:
-    """Business and check-in rows (read by several reports) persisted, the other tables as scans,
-    and the shared word counts persisted."""
-    business = tables.business(spark, tables_dir, fmt).persist(StorageLevel.MEMORY_AND_DISK)
-    checkin = tables.checkin(spark, tables_dir, fmt).persist(StorageLevel.MEMORY_AND_DISK)
+    """The tables as pruned scans, and the shared word counts persisted."""
+    business, checkin = tables.business(spark, tables_dir, fmt), tables.checkin(spark, tables_dir, fmt)
     review = tables.review(spark, tables_dir, fmt)
     words = reports.word_counts(review).persist(StorageLevel.MEMORY_AND_DISK)
     return business, checkin, review, tables.reviewer(spark, tables_dir, fmt), words
@@ -110,8 +119,8 @@ def review_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     try:
         for name in REPORT_NAMES:
             path = f"{out_dir}/{name}"
-            rows = _write_counted(built[name], lambda df: write_csv_file(df, path, single_file=single_file,
-                                                                         overwrite=overwrite))
+            rows = _write_counted(built[name], lambda df: write_csv_file(df, path, single_file=single_file, overwrite=overwrite,
+                                                                         order=REPORT_ORDER.get(name, ())))
             counts.append((name, rows))
     finally:
         _release(*inputs)
@@ -183,5 +192,6 @@ def write_csv_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      overwrite: bool = False) -> DataFrame:
     """Write the business ranking as one headed CSV file in a new folder and read it back."""
     path = out_dir or work_dir(spark, "business-ranking-csv")
-    write_csv_file(reports.business_ranking(tables.business(spark, tables_dir)), path, overwrite=overwrite)
+    write_csv_file(reports.business_ranking(tables.business(spark, tables_dir)), path, overwrite=overwrite,
+                   order=REPORT_ORDER["businessByReviews"])
     return read_csv_report(spark, path, RANKING_SCHEMA)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from revlens.config import DEFAULT_AS_OF, REVIEW_MORE_THAN
 from revlens.operators.reports import attach_city
+from revlens.operators.sentiment import with_total
 from revlens.plans import tables
 from revlens.schemas import CHECKIN, REVIEW
 from revlens.session import work_dir
@@ -81,7 +82,7 @@ def stream_class_balance(spark: SparkSession, tables_dir: str, work: str | None
     """Running review counts per sentiment label, plus the total."""
     ckpt, out = _folders(spark, "class-balance", work)
     run(start_update(q.label_counts(_reviews(spark, tables_dir, max_files)), out, ckpt, ["positive"], snapshot_every))
-    return q.with_total(read_latest(spark, out, CLASS_BALANCE, ["positive"]))
+    return with_total(read_latest(spark, out, CLASS_BALANCE, ["positive"]))
 
 
 def stream_score_reviews(spark: SparkSession, tables_dir: str, work: str | None = None,

@@ -9,6 +9,7 @@ with quotes, commas, leading spaces and non-ASCII letters read back unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,17 +23,19 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv_report(df: DataFrame, path: str, single_file: bool = True, overwrite: bool = False) -> None:
+def write_csv_report(df: DataFrame, path: str, single_file: bool = True, overwrite: bool = False,
+                     order: tuple[tuple[str, bool], ...] = ()) -> None:
     """Write ``df`` as a headed CSV report in folder ``path``.
 
-    With ``single_file`` the rows go through one writer task, which keeps a
-    sorted DataFrame's order in the file (partitions are concatenated in order
-    without a shuffle). The write fails if the folder exists unless
-    ``overwrite`` is set. A single writer also runs the final stage of its
-    input in that one task, so a large sorted report should be persisted and
-    materialised first, as the report job does.
+    With ``single_file`` the finished rows go to one writer task, which sorts
+    them by ``order`` (columns, each with whether it ascends; nulls come last),
+    since rows arrive there in any order. The write fails if the folder exists
+    unless ``overwrite`` is set.
     """
-    out = df.coalesce(1) if single_file else df
+    keys = [F.asc_nulls_last(name) if ascending else F.desc_nulls_last(name) for name, ascending in order]
+    out = df.repartition(1) if single_file else df
+    if single_file and keys:
+        out = out.sortWithinPartitions(*keys)
     (out.write.mode("overwrite" if overwrite else "errorifexists")
         .options(**_CSV_OPTIONS).csv(path))
 

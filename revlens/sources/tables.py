@@ -4,7 +4,8 @@ Each scan names exactly the columns the jobs use, so Parquet reads only those
 columns and filters push down to the scan. For Parquet the file footers are
 checked first: a required column that is missing or has another type is an
 error, rather than a column of silent nulls. JSON lines (the original export
-format) are read with the same declared schema.
+format) are read with the same declared schema, after the same check against
+the columns found in the whole file.
 """
 
 from __future__ import annotations
@@ -57,6 +58,11 @@ def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet"
             _CHECKED.add(key)
         return spark.read.schema(declared).parquet(path)
     if fmt == "json":
+        found = spark.read.json(path).schema
+        # Whole numbers in a column of decimals look like integers.
+        whole = {f.name for f in declared.fields if f.dataType == T.DoubleType()}
+        validate_columns(T.StructType([T.StructField(f.name, T.DoubleType() if f.name in whole and f.dataType == T.LongType()
+                                                     else f.dataType) for f in found.fields]), declared, path)
         return spark.read.schema(declared).option("mode", "PERMISSIVE").json(path)
     raise ValueError(f"unsupported table format {fmt!r}")
 

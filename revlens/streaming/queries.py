@@ -34,12 +34,6 @@ def label_counts(reviews: DataFrame) -> DataFrame:
     return sentiment.label_sentiment(reviews).groupBy("positive").agg(F.count(F.lit(1)).alias("count"))
 
 
-def with_total(counts: DataFrame) -> DataFrame:
-    """The per-label counts of one batch plus a total row with a null label (at most three rows)."""
-    total = counts.agg(F.lit(None).cast("double").alias("positive"), F.sum("count").cast("bigint").alias("count"))
-    return counts.unionByName(total.filter(F.col("count").isNotNull()))
-
-
 def checkin_time_modes(checkins: DataFrame) -> DataFrame:
     """Running modal year, month, day and hour per business over all its check-in rows."""
     return reports.checkin_time_modes(checkin_entries(checkins))

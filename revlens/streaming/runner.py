@@ -52,7 +52,10 @@ def start_update(aggregate: DataFrame, result_path: str, checkpoint: str, keys:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{result_path}/changes/batch={batch_id}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            # A replayed batch is stored already, but its state only commits if its rows are read.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
             batch.write.mode("append").parquet(target)
         if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
             snapshot = f"{result_path}/snapshots/upto={batch_id}"
