@@ -4,13 +4,16 @@ Each word in turn is hidden and predicted from the two words before and the two
 after it. The neighbours enter a fixed random hidden layer, one part for each
 position; the output layers are trained, first over groups of words, then over the words of
 the group. Training with a fixed hidden layer is convex, so every task trains on
-all of its own texts and the weights are averaged. A document's score is the sum
-of the log-probabilities of its words.
+all of its own texts and the weights are averaged. Words outside the network's
+vocabulary share one class; its probability is dealt out by how often each of
+them occurs in the whole collection. A document's score is the sum of the
+log-probabilities of its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import Words, mix, split_words
+from revlens.llm.words import Words, split_words
+from revlens.session import checkpoint_root
 
-#: Words that the model tells apart are the most frequent ones, in this many groups of as many; the last stands for all others.
+#: Words that the network tells apart are the most frequent ones, in this many groups of as many; the last stands for all others.
 GROUPS = 40
 HIDDEN = 31
 #: Neighbours on each side.
@@ -32,17 +36,15 @@ FIRST_STEP, SAME_STEPS = 1024, 8
 FAN_IN = 200
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, the most frequent first; ties go by hash."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: the hash of every word of all texts, and how often it occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column("text"), fold_case=True):
                 found, n = np.unique(words.hashes, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "n": n})
 
-    counts = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(GROUPS**2 - 1).collect()
-    return np.array([r["word"] for r in top], np.int64).view(np.uint64)
+    return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class MaskedModel:
@@ -114,9 +116,25 @@ class MaskedModel:
         return out
 
 
-def train_model(docs: DataFrame) -> MaskedModel:
+@dataclass(frozen=True)
+class TrainedModel:
+    """The network, and the counts by which words outside its vocabulary share the probability of their class."""
+
+    network: MaskedModel
+    #: ``word, n`` for the words that occur more than once.
+    counts: DataFrame
+    #: Occurrences of all words outside the vocabulary.
+    others: int
+
+
+def train_model(docs: DataFrame) -> TrainedModel:
     """Train on every text; each task's weights count by the number of words it has seen."""
-    vocabulary = frequent_words(docs)
+    checkpoint_root(docs.sparkSession)
+    counts = word_counts(docs).checkpoint()
+    # The most frequent words first; ties go by hash.
+    top = counts.orderBy(F.desc("n"), "word").limit(GROUPS**2 - 1).collect()
+    others = (counts.agg(F.sum("n")).first()[0] or 0) - sum(r["n"] for r in top)
+    vocabulary = np.array([r["word"] for r in top], np.int64).view(np.uint64)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = MaskedModel(vocabulary), 0
@@ -148,27 +166,62 @@ def train_model(docs: DataFrame) -> MaskedModel:
         tables = tables.groupBy("layer", F.floor(F.col("part") / FAN_IN)).applyInArrow(average, schema).checkpoint()
         parts //= FAN_IN
     weights = {r["layer"]: np.frombuffer(r["weights"], np.float32).reshape(GROUPS, -1) for r in tables.collect()}
-    return MaskedModel(vocabulary, np.array([weights[i] for i in range(GROUPS + 1)]) if weights else None)
+    network = MaskedModel(vocabulary, np.array([weights[i] for i in range(GROUPS + 1)]) if weights else None)
+    return TrainedModel(network, counts.where("n > 1"), others)
+
+
+def _shares_of_others(docs: DataFrame, model: TrainedModel) -> DataFrame:
+    """``_key, _gain``: per distinct text, the summed logarithms of the counts of its words outside the vocabulary.
 
+    Texts go by their hash. Words that occur once or never add nothing, so only repeated ones are looked up.
+    """
+    vocabulary = model.network.sorted
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = MaskedModel(vocabulary)
+        for batch in batches:
+            keys = batch.column("_key").to_numpy()
+            for words in split_words(batch.column("text"), fold_case=True):
+                other = own.words(words) == GROUPS**2 - 1
+                yield pa.RecordBatch.from_pydict({"_key": keys[words.first + words.text_of()[other]],
+                                                  "word": words.hashes[other].view(np.int64)})
 
-def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    texts = docs.select(F.xxhash64("text").alias("_key"), "text")
+    found = texts.mapInArrow(others, "_key bigint, word bigint").join(model.counts.hint("shuffle_hash"), "word")
+    copies = texts.groupBy("_key").agg(F.count(F.lit(1)).alias("copies"))
+    return (found.groupBy("_key").agg(F.sum(F.log("n")).alias("sum")).join(copies, "_key")
+            .select("_key", (F.col("sum") / F.col("copies")).alias("_gain")))
+
+
+def score_texts(docs: DataFrame, model: TrainedModel) -> DataFrame:
     """``docs`` with ``n_words``, ``log_likelihood`` (summed over the whole ``text``) and ``mean_log_likelihood``.
 
-    Words are runs without ASCII white space, A-Z lower-cased. Null and blank
-    texts have 0 words, a sum of 0 and a null mean. Columns of these names are replaced.
+    Words are runs without ASCII white space, A-Z lower-cased. A word outside the
+    vocabulary has the probability of its class times its own share of it; a word that
+    the model has never seen counts as seen once. Null and blank texts have 0 words, a
+    sum of 0 and a null mean. Columns of these names are replaced.
     """
-    names = {"n_words": "bigint", "log_likelihood": "double", "mean_log_likelihood": "double"}
-    docs = docs.drop(*names)
-    vocabulary, weights = model.sorted[np.argsort(model.order)], model.weights
+    names = {"n_words": "bigint", "log_likelihood": "double"}
+    docs = docs.drop(*names, "mean_log_likelihood")
+    network = model.network
+    vocabulary, weights = network.sorted[np.argsort(network.order)], network.weights
+    # One occurrence is set aside for words never seen.
+    once = -np.log(model.others + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = MaskedModel(vocabulary, weights)
         for batch in batches:
             for words in split_words(batch.column("text"), fold_case=True):
-                sizes = np.diff(words.bounds)
-                totals = np.bincount(words.text_of(), own.score(words), minlength=len(words)).astype(np.float64)
+                found = own.score(words) + once * (own.words(words) == GROUPS**2 - 1)
+                totals = np.bincount(words.text_of(), found, minlength=len(words)).astype(np.float64)
                 part = batch.slice(words.first, len(words))
-                mean = pa.array(totals / np.maximum(sizes, 1), mask=sizes == 0)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(sizes), pa.array(totals), mean], [*part.schema.names, *names])
-
-    return docs.mapInArrow(score, docs.select("*", *[F.lit(None).cast(t).alias(n) for n, t in names.items()]).schema)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.diff(words.bounds)), pa.array(totals)],
+                                                 [*part.schema.names, *names])
+
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    scored = keyed.mapInArrow(score, keyed.select("*", *[F.lit(None).cast(t).alias(n) for n, t in names.items()]).schema)
+    # Stored, so that many copies of one text can be dealt to several tasks of the join.
+    gains = _shares_of_others(docs, model).checkpoint()
+    return (scored.join(gains, F.col("_text") == F.col("_key"), "left")
+            .withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce("_gain", F.lit(0.0)))
+            .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words")).drop("_text", "_key", "_gain"))

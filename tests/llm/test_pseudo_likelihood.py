@@ -37,3 +37,16 @@ def test_odd_rows_and_repeated_runs(spark):
     assert first[:3] == [0, 0, 0]
     assert all(x < 0 for x in first[3:])
     assert pseudo_likelihood.score_texts(frame(spark, []), pseudo_likelihood.train_model(frame(spark, []))).count() == 0
+
+
+def test_rare_words_share_their_class_by_count(spark):
+    # Made-up words: more frequent ones than the network tells apart, and one that is rare but real.
+    common = [f"w{i}" for i in range(1700)]
+    model = pseudo_likelihood.train_model(frame(spark, [" ".join(common)] * 6 + ["w1 w2 seldom w3 w4"] * 3))
+    texts = ["w1 w2 seldom w3 w4", "w1 w2 qzxvk w3 w4", "w1 w2 seldom w3 w4", "w1 seldom w2 seldom", "w1 qzxvk w2 qzxvk"]
+    rows = pseudo_likelihood.score_texts(frame(spark, texts), model).orderBy("doc_id").collect()
+    real, noise, again, twice, noise_twice = (r["log_likelihood"] for r in rows)
+    assert real == pytest.approx(again)
+    assert real - noise == pytest.approx(np.log(3))
+    assert twice - noise_twice == pytest.approx(2 * np.log(3))
+    assert rows[0]["mean_log_likelihood"] == pytest.approx(real / 5)
