@@ -3,8 +3,9 @@
 Fixed rules remove texts that are too short or repeat themselves. Beyond them,
 quantile sketches (KLL, merged across tasks) describe how each measure is
 distributed among the texts of one language and source, and a text far outside
-the usual range of its own group is rejected. Everything is built-in column
-expressions.
+the usual range of its own group is rejected. The same sketches, merged, describe
+each language and the whole collection; the fewer texts a group has, the more its
+thresholds follow those. Everything is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -14,14 +15,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import checkpoint_root
+
 #: Blanks: space and the control characters tab to carriage return.
 BLANK = r"[\x20\x09-\x0D]"
 #: Measures that adapt, each with the least distance from the median that can reject a text.
 ADAPTIVE = {"symbol_share": 0.02, "shout_share": 0.05, "dup_line_share": 0.3}
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Texts further from the median than this many interquartile ranges are rejected.
+#: Texts further above the median than this many interquartile ranges are rejected. The range is taken as twice
+#: the distance from the lower quartile to the median, which junk at the upper end cannot widen.
 REACH = 4.0
+#: The least distance from the median, as a share of it; matters where the lower half of a group is nearly equal.
+LEAST_SHARE = 0.5
+#: With this many texts, a group's own thresholds weigh as much as those of the level above.
+EVEN_TEXTS = 5
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_shouts", "n_dup_lines", "n_repeat_words"]
 
 
@@ -82,18 +90,35 @@ def _shares() -> dict[str, Column]:
             "dup_line_share": F.col("n_dup_lines") / F.greatest("n_words", F.lit(1)) * 10}
 
 
+def _thresholds(sketches: DataFrame, above: DataFrame | None, same: Column | None = None) -> DataFrame:
+    """``sketches`` with ``max_<measure>`` in place of the sketches, drawn towards ``_above_<measure>`` of the level above."""
+    at = lambda name, rank: F.kll_sketch_get_quantile_double(name, F.lit(rank))
+    own = {n: at(n, 0.5) + F.greatest(F.lit(least), LEAST_SHARE * at(n, 0.5), REACH * 2 * (at(n, 0.5) - at(n, 0.25)))
+           for n, least in ADAPTIVE.items()}
+    keys = [n for n in sketches.columns if n not in ADAPTIVE and n != "n"]
+    if above is None:
+        return sketches.select(*keys, *[own[n].alias(f"max_{n}") for n in ADAPTIVE])
+    above = above.withColumnsRenamed({"lang": "_lang", **{f"max_{n}": f"_above_{n}" for n in ADAPTIVE}})
+    weight = F.col("n") / (F.col("n") + EVEN_TEXTS)
+    return sketches.join(above, same).select(*keys, *[
+        (weight * own[n] + (1 - weight) * F.col(f"_above_{n}")).alias(f"max_{n}") for n in ADAPTIVE])
+
+
 def adaptive_thresholds(docs: DataFrame) -> DataFrame:
     """Per ``lang`` and ``source``, the highest acceptable value of each adaptive measure (``max_<measure>``).
 
+    Small groups follow their language, and small languages the whole collection.
     Texts under ``MIN_WORDS`` words are left out of the sketches, as they are rejected anyway.
     """
+    checkpoint_root(docs.sparkSession)
     measured = measure_texts(docs.select("text", "lang", "source")).where(F.col("n_words") >= MIN_WORDS)
-    sketches = (measured.select("lang", "source", *[c.alias(n) for n, c in _shares().items()])
-                .groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(n).alias(n) for n in ADAPTIVE]))
-    at = lambda name, rank: F.kll_sketch_get_quantile_double(name, F.lit(rank))
-    return sketches.select("lang", "source", *[
-        (at(n, 0.5) + F.greatest(F.lit(least), REACH * (at(n, 0.75) - at(n, 0.25)))).alias(f"max_{n}")
-        for n, least in ADAPTIVE.items()])
+    # Stored, as all three levels are made from them: a few KB for each group.
+    groups = (measured.select("lang", "source", *[c.alias(n) for n, c in _shares().items()]).groupBy("lang", "source")
+              .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in ADAPTIVE])).checkpoint()
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(n).alias(n) for n in ADAPTIVE]]
+    everything = _thresholds(groups.groupBy().agg(*merged).where("n > 0"), None)
+    languages = _thresholds(groups.groupBy("lang").agg(*merged), everything, F.lit(True))
+    return _thresholds(groups, languages, F.col("lang").eqNullSafe(F.col("_lang")))
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
@@ -101,7 +126,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than ``MIN_WORDS`` words, or more than half of them in
     repeated sequences. ``kept``: neither that nor beyond a threshold of the
-    text's own language and source (nulls form a group of their own). Every row
+    text's language and source (nulls form a group of their own). Every row
     comes back once; repeated rows get equal verdicts.
     """
     limits = adaptive_thresholds(docs).withColumnsRenamed({"lang": "_lang", "source": "_source"})

@@ -62,6 +62,24 @@ def test_thresholds_follow_the_group(spark):
     assert kept == [True] * 40 + [False]
 
 
+def test_junk_does_not_set_its_own_limit(spark):
+    # Made-up junk: alone in its source, and two fifths of a source.
+    junk = [" ".join(f"w{i}x{j}#" for j in range(60)) for i in range(9)]
+    rows = frame(spark, [*junk, *[prose(i) for i in range(42)]], lang=["en"] * 51,
+                 source=["lone", *["hot"] * 8, *["hot"] * 12, *["news"] * 30])
+    kept = [r["kept"] for r in quality.judge_texts(rows).orderBy("doc_id").collect()]
+    assert kept == [False] * 9 + [True] * 42
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_junk_in_small_groups(spark, table):
+    docs = documents(spark, table).join(spark.read.parquet(tables_dir(table) + "/labels.parquet"), "doc_id")
+    judged = quality.judge_texts(docs).where("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    share = dict(judged.collect())
+    assert share[1] > 0.97
+    assert share[0] == 0
+
+
 def test_quality_of_an_empty_table(spark):
     assert quality.judge_texts(frame(spark, [])).count() == 0
 
