@@ -103,9 +103,13 @@ def _describe(docs: DataFrame, with_sets: bool) -> DataFrame:
                     ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))])
                     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.reshape(-1)))
                 part = batch.slice(words.first, len(words))
-                yield pa.RecordBatch.from_arrays(
+                found = pa.RecordBatch.from_arrays(
                     [*(part.column(n) for n in names), pa.array(sizes.astype(np.int64)), *map(pa.array, prints.view(np.int64)), lists],
                     [*names, "n_shingles", "print_a", "print_b", last])
+                if with_sets:  # one set is enough for many rows with the same id and text
+                    ids = part.column("doc_id").to_numpy().view(np.uint64)
+                    found = found.take(pa.array(np.unique(mix(ids) + prints[0], return_index=True)[1]))
+                yield found
 
     schema = docs.drop("text").select("*", *[F.lit(None).cast("bigint").alias(n) for n in ("n_shingles", "print_a", "print_b")],
                                       F.lit(None).cast("array<bigint>").alias(last)).schema
@@ -203,7 +207,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group, the document with the smallest id stays."""
-    gone = (near_duplicate_groups(docs, percent).where("not kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    return docs.join(gone, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    """The rows of ``docs`` without near copies: exactly one row of each group stays, the one with the smallest id.
+
+    Rows without an id and repeated rows belong to the groups too; a row without an
+    id stays only if no other in its group has one. Null and blank texts are no
+    copies of each other, but a repeated row stays once.
+    """
+    key = F.xxhash64("text")
+    # Texts go by their hash here, as an id can be missing or stand for several texts.
+    groups = (near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), percent)
+              .select(F.col("text_key").alias("_key"), F.col("component_id").alias("_group"), (F.col("n_shingles") == 0).alias("_blank"))
+              .distinct())
+    rows = docs.groupBy(key.alias("_key"), F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_copies"))
+    # Stored, as both halves of the answer need it: one short row for each text that stays.
+    stay = (rows.join(groups, "_key").groupBy("_group", F.when(F.col("_blank"), F.struct("_id")).alias("_own"))
+            .agg(F.min(F.struct(F.col("_id").isNull().alias("_none"), "_id", "_key", "_copies")).alias("_first"))
+            .select("_first._id", "_first._key", "_first._copies")).checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key"))
+    single = docs.join(stay.where("_copies = 1"), same, "left_semi")
+    repeated = docs.join(stay.where("_copies > 1"), same).dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    return single.unionByName(repeated)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm import near_duplicates
+from revlens.llm import near_duplicates, passages
 from revlens.llm.components import connected_components
 from revlens.llm.words import mix
 from tests.conftest import tables_dir
@@ -69,12 +69,22 @@ def test_documents(spark):
 def test_rows_without_id_or_repeated(spark):
     rows = frame(spark, [prose(1), prose(1), prose(1), prose(2), None], doc_id=[5, 5, None, 7, 8])
     kept = near_duplicates.drop_near_duplicates(rows.withColumn("n_shingles", F.lit("clash")))
-    assert kept.count() == 5
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(5, prose(1)), (7, prose(2)), (8, None)]
+    # One id for two different texts, and copies of which none has an id.
+    rows = frame(spark, [prose(1), prose(2), prose(3), prose(3), prose(3).replace("river", "lake", 1)], doc_id=[5, 5, None, None, None])
+    kept = [r["text"] for r in near_duplicates.drop_near_duplicates(rows).collect()]
+    assert len(kept) == 3 and {prose(1), prose(2)} < {*kept}
     rows = frame(spark, [prose(1), prose(1), prose(1).replace("river", "lake", 1), prose(2)], doc_id=[5, 4, 9, 7])
     assert sorted(r["doc_id"] for r in near_duplicates.drop_near_duplicates(rows).collect()) == [4, 7]
     assert near_duplicates.near_duplicate_groups(frame(spark, [])).count() == 0
 
 
+def test_one_copy_survives_the_removal_of_repeated_passages(spark):
+    rows = frame(spark, [prose(1), prose(1), prose(2), prose(2), prose(3)], doc_id=[5, 5, None, None, 7])
+    left = passages.remove_repeats(near_duplicates.drop_near_duplicates(rows)).collect()
+    assert sorted((r["text"], r["n_removed"]) for r in left) == sorted((prose(i), 0) for i in (1, 2, 3))
+
+
 def test_signatures_estimate_similarity():
     pool = mix(np.arange(3000, dtype=np.uint64))
     for size, common in ((3, 2), (40, 30), (1500, 1200)):
