@@ -121,16 +121,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total: fl
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """The mix itself: a row for each time that a document of ``mix_sources`` is taken, without its extra columns.
 
-    Where only some words are due, the row holds that many leading words, joined by one space.
+    Documents are never cut: where only some words are due, the document is taken
+    once more or not, whichever ends closer to the target.
     """
-    whole = F.floor(F.try_divide("taken", "size"))
-    cut = F.array_join(F.slice(F.split(F.ltrim(F.regexp_replace("text", BLANKS, " ")), " "), 1,
-                               F.greatest(F.col("_part"), F.lit(1)).cast("int")), " ")
-    rows = (mixed.where(F.col("taken") > 0).withColumn("_part", F.col("taken") - whole * F.col("size"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), whole + (F.col("_part") > 0).cast("int"))))
-            .withColumn("_cut", F.col("_copy") > whole))
-    rows = rows.withColumn("text", F.when(F.col("_cut"), cut).otherwise(F.col("text")))
-    if "n_chars" in rows.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_cut"), F.char_length("text")).otherwise(F.col("n_chars"))
-                               .cast(mixed.schema["n_chars"].dataType))
-    return rows.drop("size", "source_size", "target", "epochs", "taken", "_part", "_copy", "_cut")
+    times = F.round(F.try_divide("taken", "size")).cast("int")
+    return (mixed.withColumn("_times", times).where(F.col("_times") > 0)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .drop("size", "source_size", "target", "epochs", "taken", "_times", "_copy"))

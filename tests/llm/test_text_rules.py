@@ -165,13 +165,21 @@ def test_mixing_meets_the_targets(spark, table):
     assert sorted((r["doc_id"] or -1, r["taken"]) for r in again.collect()) == sorted((r["doc_id"] or -1, r["taken"]) for r in rows)
 
 
-def test_the_mix_has_the_words_it_takes(spark):
+def test_the_mix_has_whole_documents_closest_to_the_words_it_takes(spark):
     docs = documents(spark, "sf0.01")
     mixed = mixing.mix_sources(docs)
     rows = mixing.repeat_documents(mixed)
     assert rows.schema.names == docs.schema.names
-    count = F.sum(mixing.count_words(F.col("text"))).alias("n")
-    assert dict(rows.groupBy("doc_id").agg(count).collect()) == dict(mixed.where("taken > 0").select("doc_id", "taken").collect())
+    texts = {r["doc_id"]: r for r in docs.collect()}
+    times = Counter()
+    for row in rows.collect():
+        assert row == texts[row["doc_id"]]
+        times[row["doc_id"]] += 1
+    partly = 0
+    for row in mixed.where("size > 0").collect():
+        assert abs(times[row["doc_id"]] * row["size"] - row["taken"]) <= row["size"] / 2
+        partly += row["taken"] % row["size"] > 0
+    assert partly > 0
 
 
 def test_better_documents_are_drawn_more_often(spark):
