@@ -48,6 +48,9 @@ TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
 }
 
+#: Words that tell a license from others with nearly the same notice; a block without them does not match.
+TELLING_WORDS = {"cc-by-nc": "nc"}
+
 
 @dataclass
 class _Matcher:
@@ -59,6 +62,8 @@ class _Matcher:
     members: list[np.ndarray]
     labels: list[str]
     lengths: list[int]
+    #: Per template, the id of the word that a block must hold, or 0.
+    telling: list[int]
 
     @classmethod
     def build(cls, phrases: dict[str, str], templates: dict[str, str], order: list[str]) -> _Matcher:
@@ -67,7 +72,8 @@ class _Matcher:
         by_hash = np.argsort(hashed)
         return cls(hashed[by_hash], by_hash + 1, [(np.array([ids[w] for w in p.split()]), x) for p, x in phrases.items()],
                    [np.array(sorted({ids[w] for w in t.split()})) for t in templates], list(templates.values()),
-                   [len(t.split()) for t in templates])
+                   [len(t.split()) for t in templates],
+                   [ids[w] if (w := TELLING_WORDS.get(x)) in t.split() else 0 for t, x in templates.items()])
 
     def known(self, words: Words) -> np.ndarray:
         """The id of each word of a chunk."""
@@ -113,6 +119,8 @@ class _Matcher:
             counts = np.diff(starts, append=len(block))
             # Length and position filters: enough matching words, and enough room after the rarest.
             likely = (counts >= needed) & (len(members) - order[starts] >= needed)
+            if self.telling[number]:
+                likely &= np.isin(block[starts], block[members[order] == self.telling[number]])
             yield number, block[starts][likely] // (stretch.max() + 2), counts[likely] / len(members)
 
 
@@ -139,7 +147,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     ``last_word``, the smallest and largest such place (words from 0, null if
     none); ``base_labels``, the labels of these phrases; ``labels``, with those
     of templates of which a block of text contains ``threshold`` of the distinct
-    words (both distinct, sorted, joined by commas); and ``score``, the highest share of
+    words, its telling word included (both distinct, sorted, joined by commas); and ``score``, the highest share of
     a template or phrase found (0 to 1). Columns of these names are replaced.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES

@@ -120,13 +120,21 @@ def test_license_notices_equal_a_count_of_every_block(spark):
         w, expected = license_places(row["text"])[0], set()
         for notice, label in licenses.TEMPLATES.items():
             template, size = set(notice.split()), len(notice.split())
-            if any(len(template & {*w[max(0, k) : k + 2 * size]}) >= 0.8 * len(template) for k in range(-size, len(w), size)):
+            telling = {"nc"} & template
+            blocks = [{*w[max(0, k) : k + 2 * size]} for k in range(-size, len(w), size)]
+            if any(len(template & block) >= 0.8 * len(template) and telling <= block for block in blocks):
                 expected.add(label)
         assert {*row["labels"].split(",")} - {""} == expected
         matched += bool(expected)
     assert 50 < matched < 152
 
 
+def test_free_licenses_are_not_called_non_commercial(spark):
+    texts = ["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0", "Licensed under CC-BY-NC"]
+    rows = licenses.scan_licenses(frame(spark, [f"{prose(1)} {t}. {prose(2)}" for t in texts])).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == ["cc-by", "cc-by", "cc-by,cc-by-nc", "cc-by"]
+
+
 def targets(sizes):
     """Shares by weight, with the excess over twice a source's size shared again until none is above."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
