@@ -45,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids of each text, and the text that they decode to."""
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
+    return bpe.encode_texts(docs, vocabulary, decode=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ where scanning would be quadratic, take the same merges from a heap.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import itertools
 import json
@@ -25,10 +26,22 @@ from pyspark.sql import functions as F
 
 from revlens.llm.token_counts import byte_letters
 
-#: Distinct runs of letters whose ids a task keeps; the memory of common ones starts anew when it is full.
-REMEMBERED_RUNS = 400_000
-#: Texts encoded together; the new words of all of them are merged side by side.
-TEXTS_AT_ONCE = 500
+#: Bytes of runs of letters, and of their ids, that a task remembers; the memory starts anew when it is full.
+REMEMBERED_BYTES = 50 << 20
+#: What Python adds to each remembered run.
+BYTES_PER_RUN = 180
+#: Letters and digits that Unicode 16 added. Encoding follows that version, whatever Python and ``regex`` know.
+UNICODE_16 = """
+1c89-1c8a a7cb-a7cd a7da-a7dc 105c0-105f3 10d40-10d65 10d6f-10d85 10ec2-10ec4 11380-11389 1138b 1138e 11390-113b5 113b7
+113d1 113d3 116d0-116e3 11bc0-11be0 11bf0-11bf9 13460-143fa 16100-1611d 16130-16139 16d40-16d6c 16d70-16d79 18cff
+1ccf0-1ccf9 1e5d0-1e5ed 1e5f0-1e5fa
+"""
+#: Capitals that Unicode 16 and 17 added, with their small letters; Python 3.13 does not lower them.
+CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
+            0xA7DA: 0xA7DB, 0xA7DC: 0x19B, **{i: i + 0x20 for i in range(0x10D50, 0x10D66)},
+            **{i: i + 0x1B for i in range(0x16EA0, 0x16EB9)}}
+#: Texts encoded together, and their characters; the new words of all of them are merged side by side.
+TEXTS_AT_ONCE, CHARACTERS_AT_ONCE = 500, 2_000_000
 #: Words with more bytes than this use the heap.
 SHORT_WORD = 64
 NEVER = 1 << 60
@@ -66,6 +79,29 @@ def read_vocabulary(path: str) -> Vocabulary:
                       steps[0]["pattern"]["Regex"], model["end_of_word_suffix"] or "")
 
 
+@functools.cache
+def _newer_characters() -> str:
+    """Letters and digits that ``regex`` knows from Unicode versions after 16, escaped for a character class."""
+    known = {i for a, *b in (x.split("-") for x in UNICODE_16.split()) for i in range(int(a, 16), int(b[0] if b else a, 16) + 1)}
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    newer = [ord(c) for c in regex.findall(r"[\p{L}\p{N}]", everything)
+             if unicodedata.category(c) == "Cn" and ord(c) not in known]
+    breaks = [i for i in range(1, len(newer)) if newer[i] != newer[i - 1] + 1]
+    return "".join(f"\\U{newer[a]:08x}-\\U{newer[b - 1]:08x}"
+                   for a, b in itertools.pairwise([0, *breaks, len(newer)]) if b > a)
+
+
+def _word_pattern(pattern: str) -> regex.Pattern:
+    """``pattern`` with letters and digits as of Unicode 16."""
+    newer = _newer_characters()
+    if newer:
+        # Inside a class that excludes letters and digits, the newer characters are symbols again.
+        pattern = pattern.replace(r"[^\s\p{L}\p{N}]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{newer}])")
+        pattern = pattern.replace(r"[\p{L}]", rf"(?:(?![{newer}])\p{{L}})").replace(
+            r"[\p{N}]", rf"(?:(?![{newer}])\p{{N}})")
+    return regex.compile(pattern)
+
+
 class Encoder:
     """Encodes whole texts to ids."""
 
@@ -79,10 +115,14 @@ class Encoder:
         self.pairs, self.ranks, self.merged = np.array([*merges, (NEVER, NEVER, 0)]).T.copy()
         self.by_rank = np.zeros(len(merges), np.int64)
         self.by_rank[self.ranks[:-1]] = self.merged[:-1]
-        self.words = regex.compile(vocabulary.pattern).findall
+        self.words = _word_pattern(vocabulary.pattern).findall
+        self.capitals = regex.compile("[" + "".join(map(chr, CAPITALS)) + "]").search
         self.specials = {text: np.array([i], np.int32).tobytes() for text, i in vocabulary.specials}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")").split if self.specials else None
-        self.known = dict(self.specials)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.bytes = dict(self.specials), 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of parts, ``NEVER`` where they don't merge."""
@@ -172,6 +212,8 @@ class Encoder:
         if not joined.isascii():
             # Letters are lowered one by one, so a capital sigma never takes its word-final form.
             joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ")
+            if self.capitals(joined):
+                joined = joined.translate(CAPITALS)
         lowered = joined.lower().split("\n")
         mixed = {run: self.words(run) for run in set(lowered) if not run.isalpha()}
         words = list(set(lowered).difference(mixed).union(*mixed.values()))
@@ -181,35 +223,60 @@ class Encoder:
         ids |= {words[i]: self.merge_long(w) for i, w in enumerate(coded) if len(w) > SHORT_WORD}
         ids |= {run: b"".join([ids[w] for w in found]) for run, found in mixed.items()}
         self.known.update(zip(runs, map(ids.__getitem__, lowered), strict=True))
+        self.bytes += sum(map(len, runs)) + sum(len(ids[run]) for run in lowered) + BYTES_PER_RUN * len(runs)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers. Special tokens written in a text become their own ids."""
         runs = [self._runs(text) for text in texts]
-        if len(self.known) > REMEMBERED_RUNS:
-            self.known = dict(self.specials)
+        if self.bytes > REMEMBERED_BYTES:
+            self._forget()
         self._learn(list(set().union(*runs) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, x)) for x in runs]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with few enough texts and characters to work on together; one text is never split."""
+    ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, min(start + TEXTS_AT_ONCE, int(np.searchsorted(ends, before + CHARACTERS_AT_ONCE, "right"))))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def _joined_tokens(lists: pa.ListArray, tokens: pa.StringArray) -> pa.StringArray:
+    """The tokens of each list of ids, joined by one space; ids outside the vocabulary are left out."""
+    sizes = np.asarray(pc.fill_null(pc.list_value_length(lists), 0))
+    flat = np.asarray(pc.fill_null(lists.flatten(), -1))
+    valid = (flat >= 0) & (flat < len(tokens))
+    ends = np.concatenate([[0], np.cumsum(valid)])[np.concatenate([[0], np.cumsum(sizes)])]
+    words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(pa.array(flat[valid])))
+    return pc.binary_join(words, " ")
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """``docs`` with ``ids array<int>``: the tokens of the whole ``text``, none for null and blank texts.
 
-    An existing ``ids`` is replaced. The vocabulary travels with the tasks.
+    With ``decode``, also ``decoded``: the text that the ids stand for, from the
+    same pass over the data. Existing columns of these names are replaced. The
+    vocabulary travels with the tasks.
     """
-    docs = docs.drop("ids")
+    added = {"ids": F.lit(None).cast("array<int>")} | ({"decoded": F.lit("")} if decode else {})
+    docs, names = docs.drop(*added), [*docs.drop(*added).columns, *added]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder, tokens = Encoder(vocabulary), pa.array(vocabulary.tokens, pa.string())
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in _slices(batch):
                 found = encoder.encode([t or "" for t in part.column("text").to_pylist()])
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                                pa.array(np.frombuffer(b"".join(found), np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+                new = [ids, _joined_tokens(ids, tokens)] if decode else [ids]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names)
 
-    return docs.mapInArrow(encode, docs.select("*", F.lit(None).cast("array<int>").alias("ids")).schema)
+    return docs.mapInArrow(encode, docs.withColumns(added).schema)
 
 
 def decode_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -224,13 +291,7 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                lists = part.column("ids")
-                sizes = np.asarray(pc.fill_null(pc.list_value_length(lists), 0))
-                flat = np.asarray(pc.fill_null(lists.flatten(), -1))
-                valid = (flat >= 0) & (flat < len(tokens))
-                ends = np.concatenate([[0], np.cumsum(valid)])[np.concatenate([[0], np.cumsum(sizes)])]
-                words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(pa.array(flat[valid])))
-                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(words, " ")],
+                yield pa.RecordBatch.from_arrays([*part.columns, _joined_tokens(part.column("ids"), tokens)],
                                                  [*part.schema.names, "decoded"])
 
     return docs.mapInArrow(decode, docs.select("*", F.lit("").alias("decoded")).schema)

@@ -65,9 +65,8 @@ def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of every document's ids and of their decoded text."""
     vocabulary = bpe.read_vocabulary(_tokenizer("word_bpe_49k.json", tokenizers))
-    encoded = bpe.encode_texts(_documents(spark, tables).select("doc_id", "text"), vocabulary).drop("text")
-    decoded = bpe.decode_ids(encoded, vocabulary)
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+    coded = bpe.encode_texts(_documents(spark, tables).select("doc_id", "text"), vocabulary, decode=True)
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

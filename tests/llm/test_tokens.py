@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -58,6 +59,26 @@ def test_encoding_all_documents_equals_the_tokenizers_library(spark):
     assert [r["ids"] for r in rows] == [e.ids for e in expected]
 
 
+def test_every_character_is_encoded_as_the_tokenizers_library_does():
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), bpe.Encoder(bpe.read_vocabulary(path))
+    characters = [chr(i) for i in [*range(0xD800), *range(0xE000, 0x110000)]]
+    texts = ["a" + "1b".join(characters[i : i + 50]) + "c" for i in range(0, len(characters), 50)]
+    for start in range(0, len(texts), 2000):
+        part = texts[start : start + 2000]
+        expected = [np.array(e.ids, np.int32).tobytes() for e in library.encode_batch(part, add_special_tokens=False)]
+        differ = [ascii(text) for text, a, b in zip(part, encoder.encode(part), expected, strict=True) if a != b]
+        assert not differ
+
+
+def test_one_pass_encodes_and_decodes(spark):
+    vocabulary = bpe.read_vocabulary(os.path.join(FOLDER, "word_bpe_49k.json"))
+    docs = frame(spark, ODD_TEXTS).withColumn("decoded", F.lit(7))
+    both = bpe.encode_texts(docs, vocabulary, decode=True)
+    assert both.collect() == bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).select(both.columns).collect()
+    assert bpe.encode_texts(frame(spark, []), vocabulary, decode=True).count() == 0
+
+
 def test_decoding_skips_unknown_ids_and_nulls(spark):
     vocabulary = bpe.read_vocabulary(os.path.join(FOLDER, "word_bpe_49k.json"))
     rows = spark.createDataFrame([([320, 10**6, None, -5, 320],), (None,), ([],)], "ids array<int>")
