@@ -99,6 +99,7 @@ def test_latest_batch_wins_and_repeats_collapse(spark, scratch):
 
 
 def test_continuous_stream_can_run_and_stop(spark, scratch):
+    from revlens.operators.sentiment import with_total
     from revlens.schemas import REVIEW
     from revlens.streaming import queries as q
     from revlens.streaming.runner import read_latest, read_stream, start_update
@@ -110,5 +111,5 @@ def test_continuous_stream_can_run_and_stop(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = q.with_total(read_latest(spark, os.path.join(scratch, "out"), streams.CLASS_BALANCE, ["positive"]))
+    got = with_total(read_latest(spark, os.path.join(scratch, "out"), streams.CLASS_BALANCE, ["positive"]))
     assert same(got, sentiment.class_balance(spark, d))
