@@ -26,6 +26,8 @@ from revlens.session import checkpoint_root
 
 #: Components with less than this share of all variance are noise of the arithmetic and left out.
 LEAST_SHARE = 1e-12
+#: Bytes of vectors that one task reads in a pass; for less, starting the task would cost more than its work.
+TASK_BYTES = 8 << 20
 #: A component has converged when its residual is below this share of the largest deviation.
 TOLERANCE = 1e-14
 
@@ -152,6 +154,7 @@ def learn_whitening(vectors: DataFrame, components: int = 16, column: str = "emb
     if shortest != longest:
         raise ValueError(f"vectors have between {shortest // 8} and {longest // 8} dimensions")
     size = longest // 8
+    rows = rows.coalesce(-(-n * longest // TASK_BYTES))
     sums = _totals(rows, dtype, size, lambda block: block.sum(axis=0), dtype)
     centre = Whitening(n, sums, np.zeros((0, size)), np.zeros(0), 0.0, 0.0).centre
     total = float(_totals(rows, dtype, size, lambda block: np.array([np.sum(centre(block) ** 2)]))[0])
