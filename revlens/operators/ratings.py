@@ -52,17 +52,11 @@ class RatingModel:
     business_index: DataFrame
     als: ALSModel
 
-    def save(self, path: str, overwrite: bool = False) -> None:
-        """Write indexes and factors under ``path``.
-
-        An earlier model there is replaced only with ``overwrite``; otherwise
-        saving into an existing folder fails.
-        """
-        mode = "overwrite" if overwrite else "errorifexists"
-        self.user_index.write.mode(mode).parquet(f"{path}/user_index")
-        self.business_index.write.mode(mode).parquet(f"{path}/business_index")
-        writer = self.als.write()
-        (writer.overwrite() if overwrite else writer).save(f"{path}/als")
+    def save(self, path: str) -> None:
+        """Write indexes and factors under ``path``, a new folder."""
+        self.user_index.write.parquet(f"{path}/user_index")
+        self.business_index.write.parquet(f"{path}/business_index")
+        self.als.save(f"{path}/als")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "RatingModel":

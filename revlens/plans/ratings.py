@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens.operators import ratings as ops
 from revlens.plans import tables
 from revlens.session import work_dir
+from revlens.sources.models import save_model
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,25 +36,20 @@ def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.index_table(ops.RatingModel(users, items, None))
 
 
-def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                 overwrite: bool = False) -> tuple[ops.RatingModel, str]:
-    """Fit on the train side and save indexes and factors.
+def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> tuple[ops.RatingModel, str]:
+    """Fit on the train side and save indexes and factors; returns the model and the path of the saved version.
 
-    Without ``model_dir`` the model goes to a new folder under the session's
-    checkpoint root; a given folder holding a model is replaced only with
-    ``overwrite``.
+    A model saved to ``model_dir`` earlier is replaced. Without ``model_dir`` the
+    model goes to a new folder under the session's checkpoint root.
     """
     train, _ = _sides(spark, tables_dir)
     model = ops.train_ratings(train)
-    if model_dir is None:
-        model_dir, overwrite = work_dir(spark, "rating-model"), True
-    model.save(model_dir, overwrite)
-    return model, model_dir
+    return model, save_model(spark, model, model_dir or work_dir(spark, "rating-model"))
 
 
-def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_rating_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Factor vector per training member and business; the fitted model is saved."""
-    model, _ = fit_and_save(spark, tables_dir)
+    model, _ = fit_and_save(spark, tables_dir, model_dir)
     return ops.factor_table(model)
 
 
@@ -68,20 +64,19 @@ def rating_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.regression_metrics(predict_ratings(spark, tables_dir))
 
 
-def save_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def save_rating_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predictions of the fitted model next to those of its saved and reloaded copy."""
     _, test = _sides(spark, tables_dir)
-    model, model_dir = fit_and_save(spark, tables_dir)
-    reloaded = ops.RatingModel.load(spark, model_dir)
+    model, saved = fit_and_save(spark, tables_dir, model_dir)
+    reloaded = ops.RatingModel.load(spark, saved)
     first = ops.predict_ratings(model, test, "u_fit", "b_fit").withColumnRenamed("prediction", "fitted")
     again = ops.predict_ratings(reloaded, first, "u_load", "b_load", keep=["fitted"])
     return again.select("user_id", "business_id", F.col("fitted").alias("prediction"),
                         F.col("prediction").alias("reloaded_prediction"))
 
 
-def rating_recommender_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                           overwrite: bool = False) -> DataFrame:
+def rating_recommender_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Split, train, save and report held-out ``(rows, rmse, r2)``."""
     _, test = _sides(spark, tables_dir)
-    model, _ = fit_and_save(spark, tables_dir, model_dir, overwrite)
+    model, _ = fit_and_save(spark, tables_dir, model_dir)
     return ops.regression_metrics(ops.predict_ratings(model, test)).withColumnRenamed("n", "rows")

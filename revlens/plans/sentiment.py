@@ -15,6 +15,7 @@ from revlens.config import SPLIT_SEED
 from revlens.operators import sentiment as ops
 from revlens.plans import tables
 from revlens.session import work_dir
+from revlens.sources.models import save_model
 
 
 def _sides(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
@@ -60,29 +61,20 @@ def tf_idf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tf_idf_features(counts, _train_weights(spark, tables_dir))
 
 
-def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                 overwrite: bool = False) -> tuple[PipelineModel, str]:
-    """Fit the classifier on the train side and save the whole fitted pipeline.
+def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> tuple[PipelineModel, str]:
+    """Fit the classifier on the train side and save the whole fitted pipeline; returns it and the saved version's path.
 
-    Without ``model_dir`` the model goes to a new folder under the session's
-    checkpoint root. A given folder that already holds a model is replaced
-    only with ``overwrite``; otherwise saving fails.
+    A model saved to ``model_dir`` earlier is replaced. Without ``model_dir`` the
+    model goes to a new folder under the session's checkpoint root.
     """
     train, _ = _sides(spark, tables_dir)
     model = ops.train_sentiment(train)
-    writer = model.write()
-    if model_dir is None:
-        model_dir = work_dir(spark, "sentiment-model")
-        writer = writer.overwrite()
-    elif overwrite:
-        writer = writer.overwrite()
-    writer.save(model_dir)
-    return model, model_dir
+    return model, save_model(spark, model, model_dir or work_dir(spark, "sentiment-model"))
 
 
-def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_sentiment_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """The fitted weights per hash bucket, plus the intercept (bucket null); the model is saved."""
-    model, _ = fit_and_save(spark, tables_dir)
+    model, _ = fit_and_save(spark, tables_dir, model_dir)
     schema = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("weight", T.DoubleType())])
     return spark.createDataFrame(ops.model_weights(model), schema)
 
@@ -106,11 +98,11 @@ def sentiment_baseline_accuracy(spark: SparkSession, tables_dir: str) -> DataFra
     return ops.baseline_accuracy(_scored(spark, tables_dir))
 
 
-def save_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def save_sentiment_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Scores of the fitted model next to those of its saved and reloaded copy, per test row."""
     _, test = _sides(spark, tables_dir)
-    model, model_dir = fit_and_save(spark, tables_dir)
-    reloaded = PipelineModel.load(model_dir)
+    model, saved = fit_and_save(spark, tables_dir, model_dir)
+    reloaded = PipelineModel.load(saved)
     fitted = (ops.predict_sentiment(model, test, keep=["text", "stars"])
               .select("review_id", "text", "stars", F.col("prediction").alias("fitted_prediction")))
     again = ops.predict_sentiment(reloaded, fitted, keep=["fitted_prediction"])
@@ -118,8 +110,7 @@ def save_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("prediction").alias("reloaded_prediction"))
 
 
-def sentiment_classifier_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                             overwrite: bool = False) -> DataFrame:
+def sentiment_classifier_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Label, report class balance, split, train, save, and report held-out precision and recall.
 
     The class balance is printed; the returned table is precision and recall
@@ -131,5 +122,5 @@ def sentiment_classifier_job(spark: SparkSession, tables_dir: str, model_dir: st
         label = "total" if row.positive is None else f"positive={row.positive}"
         print(f"reviews {label}: {row['count']}")
     _, test = _sides(spark, tables_dir)
-    model, _ = fit_and_save(spark, tables_dir, model_dir, overwrite)
+    model, _ = fit_and_save(spark, tables_dir, model_dir)
     return ops.precision_recall_by_threshold(ops.predict_sentiment(model, test))

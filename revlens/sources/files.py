@@ -39,3 +39,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it; fails if it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, False).close()

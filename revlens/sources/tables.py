@@ -1,20 +1,24 @@
 """Scans of the four raw tables with declared schemas.
 
 Each scan names exactly the columns the jobs use, so Parquet reads only those
-columns and filters push down to the scan. For Parquet the file footers are
-checked first: a required column that is missing or has another type is an
-error, rather than a column of silent nulls. JSON lines (the original export
-format) are read with the same declared schema, after the same check against
-the columns found in the whole file.
+columns and filters push down to the scan. A required column that is missing or
+has another type, be it in one of many Parquet files, is an error rather than a
+column of silent nulls. JSON lines (the original export format) are read with
+the same declared schema, after the same check of the fields of all lines.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.schemas import TABLES
 from revlens.sources.files import modified_millis
+from revlens.sources.json_lines import check_fields, parse_lines
 
 _WIDENING = {
     T.LongType(): (T.IntegerType(), T.ShortType(), T.ByteType()),
@@ -39,6 +43,27 @@ def validate_columns(found: T.StructType, declared: T.StructType, where: str) ->
                             f"expected {field.dataType.simpleString()}")
 
 
+# Per column type, a value that no table holds, as SQL.
+_ABSENT = {T.StringType(): "'\U0010ffff\U0010ffff'", T.LongType(): "CAST('-9223372036854775808' AS BIGINT)",
+           T.DoubleType(): "CAST('-1.7976931348623157E308' AS DOUBLE)"}
+
+
+def check_every_file(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Raise if a declared column is missing from any of the Parquet files under ``path``.
+
+    Such a column reads as its default, here a value that no table holds. A job
+    looks for these values; in complete files the statistics in the footers rule
+    them out, so their data is not read.
+    """
+    marked = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _ABSENT[f.dataType],
+                                                                    "CURRENT_DEFAULT": _ABSENT[f.dataType]}) for f in declared])
+    absent = {f.name: F.col(f.name) == F.expr(_ABSENT[f.dataType]) for f in declared}
+    found = (spark.read.schema(marked).parquet(path).where(reduce(or_, absent.values()))
+             .select(F.col("_metadata.file_path").alias("file"), *[c.alias(n) for n, c in absent.items()]).first())
+    if found:
+        raise ValueError(f"{found['file']}: missing column {next(n for n in declared.names if found[n])!r}")
+
+
 # Footer checks already passed in this process: (application, path, modification time, entity).
 _CHECKED: set[tuple[str, str, int, str]] = set()
 
@@ -47,7 +72,7 @@ def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet"
     """Read one raw table (``business``, ``checkin``, ``review`` or ``reviewer``).
 
     Returns exactly the declared columns, every row kept, values unchanged.
-    A Parquet table's footers are checked once per session and table version
+    A Parquet table's files are checked once per session and table version
     (its modification time), so repeated reads of one table stay cheap.
     """
     declared = TABLES[entity]
@@ -55,14 +80,11 @@ def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet"
         key = (spark.sparkContext.applicationId, path, modified_millis(spark, path), entity)
         if key not in _CHECKED:
             validate_columns(spark.read.parquet(path).schema, declared, path)
+            check_every_file(spark, path, declared)
             _CHECKED.add(key)
         return spark.read.schema(declared).parquet(path)
     if fmt == "json":
-        found = spark.read.json(path).schema
-        # Whole numbers in a column of decimals look like integers.
-        whole = {f.name for f in declared.fields if f.dataType == T.DoubleType()}
-        validate_columns(T.StructType([T.StructField(f.name, T.DoubleType() if f.name in whole and f.dataType == T.LongType()
-                                                     else f.dataType) for f in found.fields]), declared, path)
+        check_fields(parse_lines(spark, path), declared, path)
         return spark.read.schema(declared).option("mode", "PERMISSIVE").json(path)
     raise ValueError(f"unsupported table format {fmt!r}")
 

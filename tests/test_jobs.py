@@ -99,19 +99,18 @@ def test_schema_validation(spark, scratch):
     assert business.count() == spark.read.parquet(f"{tables_dir('odd')}/business.parquet").count()
 
 
-def test_model_folders_are_replaced_only_when_asked(spark, scratch):
+def test_a_rerun_replaces_the_model_and_deletes_nothing(spark, scratch):
     from revlens.plans import ratings, sentiment
-    d = tables_dir("sf0.001")
-    folder = os.path.join(scratch, "sentiment-model")
-    sentiment.fit_and_save(spark, d, folder)
-    with pytest.raises(Exception):
-        sentiment.fit_and_save(spark, d, folder)
-    sentiment.fit_and_save(spark, d, folder, overwrite=True)
-    folder = os.path.join(scratch, "rating-model")
-    ratings.fit_and_save(spark, d, folder)
-    with pytest.raises(Exception):
-        ratings.fit_and_save(spark, d, folder)
-    ratings.fit_and_save(spark, d, folder, overwrite=True)
+    from revlens.sources.models import load_rating_model
+    from revlens.sources.versions import current_version
+    d, own = tables_dir("sf0.001"), os.path.join(scratch, "notes.txt")
+    with open(own, "w") as file:
+        file.write("mine")
+    for plan in (sentiment, ratings):
+        folder = os.path.join(scratch, plan.__name__)
+        first, second = plan.fit_and_save(spark, d, folder)[1], plan.fit_and_save(spark, d, folder)[1]
+        assert first != second == current_version(spark, folder) and os.path.exists(first)
+    assert load_rating_model(spark, folder).user_index.count() > 0 and os.path.exists(own)
 
 
 def test_save_and_load_models(spark, scratch):
@@ -119,12 +118,10 @@ def test_save_and_load_models(spark, scratch):
     from revlens.sources.models import load_rating_model, load_sentiment_model, save_model
     d = tables_dir("sf0.001")
     model, _ = sentiment.fit_and_save(spark, d)
-    save_model(model, os.path.join(scratch, "s"))
-    assert len(load_sentiment_model(os.path.join(scratch, "s")).stages) == len(model.stages)
-    with pytest.raises(Exception):
-        save_model(model, os.path.join(scratch, "s"))
+    save_model(spark, model, os.path.join(scratch, "s"))
+    assert len(load_sentiment_model(spark, os.path.join(scratch, "s")).stages) == len(model.stages)
     rating, _ = ratings.fit_and_save(spark, d)
-    save_model(rating, os.path.join(scratch, "r"))
+    save_model(spark, rating, os.path.join(scratch, "r"))
     assert load_rating_model(spark, os.path.join(scratch, "r")).user_index.count() == rating.user_index.count()
 
 

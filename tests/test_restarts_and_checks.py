@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revlens.operators import ratings, sentiment
 from revlens.plans import streams
 from revlens.sources.csv_reports import write_csv_report
-from revlens.sources.tables import read_json_table
+from revlens.sources.tables import read_json_table, read_table
 from tests.conftest import tables_dir
 
 
@@ -69,3 +69,24 @@ def test_json_tables_with_missing_or_mistyped_columns_are_refused(spark, scratch
     with open(f"{scratch}/good.json", "w") as file:
         file.write(f'{{{row}, "stars": 4, "review_count": 3}}\n')
     assert read_json_table(spark, f"{scratch}/good.json", "business").first()["stars"] == 4.0
+
+
+def test_sparse_json_exports_are_read(spark, scratch):
+    with open(f"{scratch}/sparse.json", "w") as file:
+        file.write('{"business_id": "b", "date": null}\n\n{"business_id": "c"}\n')
+    assert [tuple(r) for r in read_json_table(spark, f"{scratch}/sparse.json", "checkin").collect()] == [("b", None), ("c", None)]
+    with open(f"{scratch}/empty.json", "w"):
+        pass
+    assert read_json_table(spark, f"{scratch}/empty.json", "checkin").count() == 0
+
+
+def test_a_column_missing_from_the_last_of_many_files_is_refused(spark, scratch):
+    business = spark.read.parquet(f"{tables_dir('sf0.001')}/business.parquet")
+    business.repartition(5).write.parquet(f"{scratch}/all")
+    assert read_table(spark, f"{scratch}/all", "business").count() == business.count()
+    for column in ("name", "stars", "review_count"):
+        path = f"{scratch}/{column}"
+        business.repartition(5).write.parquet(path)
+        business.limit(3).drop(column).coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(ValueError, match=column):
+            read_table(spark, path, "business")
