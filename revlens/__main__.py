@@ -16,7 +16,7 @@ import datetime as dt
 
 from revlens.session import build_session
 
-QUERY_MODULES = ("reports", "insights", "stats", "sentiment", "ratings", "jobs", "streams")
+QUERY_MODULES = ("reports", "insights", "stats", "sentiment", "ratings", "jobs", "streams", "members")
 
 
 def find_query(name: str):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from revlens.config import ALS_MAX_ITER, ALS_RANK, ALS_REG_PARAM, ALS_SEED, SPLIT_SEED
 from revlens.functions import split_side
 from revlens.operators.ordering import global_positions
+from revlens.session import checkpoint_root
 
 KINDS = {"user": "user_id", "business": "business_id"}
 
@@ -77,16 +78,41 @@ def train_ratings(train: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_MA
     Members and businesses are each dealt over ``blocks`` blocks, by default as
     many as the cluster runs tasks at once (10 at least).
     """
-    blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     users, items = dense_index(train, "user_id"), dense_index(train, "business_id")
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, nonnegative=True, implicitPrefs=False,
-              seed=seed, coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks,
-              userCol="uidx", itemCol="bidx", ratingCol="stars")
     partial = RatingModel(users, items, None)
-    fitted = als.fit(_indexed(train, partial))
+    fitted = _fit(_indexed(train, partial), rank, max_iter, reg_param, seed, blocks)
     return RatingModel(users, items, fitted)
 
 
+def _fit(indexed: DataFrame, rank: int, max_iter: int, reg_param: float, seed: int, blocks: int | None) -> ALSModel:
+    blocks = blocks or max(10, indexed.sparkSession.sparkContext.defaultParallelism)
+    return ALS(rank=rank, maxIter=max_iter, regParam=reg_param, nonnegative=True, implicitPrefs=False,
+               seed=seed, coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks,
+               userCol="uidx", itemCol="bidx", ratingCol="stars").fit(indexed)
+
+
+def compare_settings(fitting: DataFrame, validation: DataFrame, ranks: tuple[int, ...] = (10, 20),
+                     reg_params: tuple[float, ...] = (0.1, 0.2, 0.4)) -> DataFrame:
+    """``rank, regularisation, rows, rmse, chosen`` of a model for each setting, fitted on ``fitting``.
+
+    ``rmse`` is over the ``rows`` of ``validation`` whose member and business
+    occur in ``fitting``. The lowest is chosen; ties go to the lower rank, then
+    to the stronger regularisation. Ids are indexed once for all settings.
+    """
+    checkpoint_root(fitting.sparkSession)
+    index = RatingModel(dense_index(fitting, "user_id"), dense_index(fitting, "business_id"), None)
+    known, held_out = _indexed(fitting, index).checkpoint(), _indexed(validation, index).checkpoint()
+    tried = []
+    for rank in ranks:
+        for reg_param in reg_params:
+            scored = _fit(known, rank, ALS_MAX_ITER, reg_param, ALS_SEED, None).transform(held_out)
+            found = regression_metrics(scored.withColumn("prediction", F.col("prediction").cast("double"))).first()
+            tried.append((rank, reg_param, found["n"], found["rmse"]))
+    best = min(tried, key=lambda t: (t[3] is None, t[3], t[0], -t[1]))
+    return fitting.sparkSession.createDataFrame([(*t, t is best) for t in tried],
+                                                "rank int, regularisation double, rows bigint, rmse double, chosen boolean")
+
+
 def index_table(model: RatingModel) -> DataFrame:
     """``(kind, id, idx)`` for every id seen in training."""
     return (model.user_index.select(F.lit("user").alias("kind"), "id", F.col("idx").cast("bigint"))

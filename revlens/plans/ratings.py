@@ -7,13 +7,18 @@ member and business both occur in training.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.config import SPLIT_SEED
+from revlens.functions.hashing import split_fraction
 from revlens.operators import ratings as ops
 from revlens.plans import tables
 from revlens.session import work_dir
 from revlens.sources.models import save_model
+from revlens.sources.versions import write_version
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +85,27 @@ def rating_recommender_job(spark: SparkSession, tables_dir: str, model_dir: str
     _, test = _sides(spark, tables_dir)
     model, _ = fit_and_save(spark, tables_dir, model_dir)
     return ops.regression_metrics(ops.predict_ratings(model, test)).withColumnRenamed("n", "rows")
+
+
+#: Training ratings whose split value is below this are for fitting candidates, the others for comparing them.
+FITTING_SHARE = 0.6
+
+
+def tune_rating_model_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Choose rank and regularisation by validation error, then train on all training ratings, save and test.
+
+    Returns the candidates. The saved model's error on the test ratings, which
+    take no part in the choice, is logged and stored as ``<model_dir>/test_metrics``.
+    """
+    model_dir = model_dir or work_dir(spark, "tuned-rating-model")
+    train, test = _sides(spark, tables_dir)
+    fitting = split_fraction(["user_id", "business_id"], SPLIT_SEED) < FITTING_SHARE
+    tried = ops.compare_settings(train.where(fitting), train.where(~fitting))
+    best = tried.where("chosen").first()
+    model = ops.train_ratings(train, rank=best["rank"], reg_param=best["regularisation"])
+    saved = ops.RatingModel.load(spark, save_model(spark, model, model_dir))
+    metrics = write_version(spark, f"{model_dir}/test_metrics",
+                            ops.regression_metrics(ops.predict_ratings(saved, test)).write.parquet)
+    logging.getLogger("revlens").info("rank %s, regularisation %s: test rmse %s", best["rank"], best["regularisation"],
+                                      spark.read.parquet(metrics).first()["rmse"])
+    return tried

@@ -38,3 +38,17 @@ REVIEWER = T.StructType([
 
 # Table name -> declared schema. "reviewer" is the member table; "user" is an alias.
 TABLES = {"business": BUSINESS, "checkin": CHECKIN, "review": REVIEW, "reviewer": REVIEWER, "user": REVIEWER}
+
+
+def _columns(strings: str = "", longs: str = "", doubles: str = "") -> T.StructType:
+    kinds = {T.StringType(): strings, T.LongType(): longs, T.DoubleType(): doubles}
+    return T.StructType([T.StructField(name, kind) for kind, names in kinds.items() for name in names.split()])
+
+
+# All columns of the site's exports, for importing whole tables.
+EXPORTS = {
+    "business": _columns("business_id name city state categories", "review_count is_open", "latitude longitude stars"),
+    "checkin": _columns("business_id date"),
+    "review": _columns("review_id user_id business_id text date", "useful funny cool", "stars"),
+    "reviewer": _columns("user_id name yelping_since friends", "review_count useful fans", "average_stars"),
+}
