@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import bpe, mixing, near_duplicates, passages, quality
+from revlens.llm.frames import set_aside
 from revlens.session import work_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules of their language and source."""
-    return quality.judge_texts(docs).where("kept").select(*docs.columns)
+    own, bring_back = set_aside(docs, "doc_id", "text", "lang", "source")
+    return bring_back(quality.judge_texts(own).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,18 +30,20 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that occur elsewhere; documents with nothing left go, untouched texts stay as they are."""
-    cut = passages.remove_repeats(docs)
+    own, bring_back = set_aside(docs, "text", "n_chars")
+    cut = passages.remove_repeats(own)
     changed = F.col("n_removed") > 0
     text = {"text": F.when(changed, F.col("kept_words")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         text["n_chars"] = F.when(changed, F.char_length("kept_words")).otherwise(F.col("n_chars")).cast(
             docs.schema["n_chars"].dataType)
-    return cut.where("n_removed < n_words or n_removed = 0").withColumns(text).select(*docs.columns)
+    return cut.where("n_removed < n_words or n_removed = 0").withColumns(text).transform(bring_back)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and draw documents so that the sources have their target shares of words."""
-    return mixing.repeat_documents(mixing.mix_sources(docs)).select(*docs.columns)
+    own, bring_back = set_aside(docs, "doc_id", "text", "source")
+    return bring_back(mixing.repeat_documents(mixing.mix_sources(own)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,9 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.frames import set_aside
 from revlens.session import checkpoint_root
 
+#: Columns that mixing adds.
+ADDED = ["size", "source_size", "target", "epochs", "taken"]
 BLANKS = r"[\x20\x09-\x0D]+"
+#: Sources up to this number are sent to every task as a table; more are joined in parts.
+FEW_SOURCES = 100_000
+#: Copies of each source's row when sources are joined in parts, so that a large source is dealt over as many tasks.
+SPREAD = 64
 #: Buckets of the sampling key within a source.
 KEY_BUCKETS = 1 << 14
 
@@ -66,7 +73,16 @@ def _draw(seed: int) -> Column:
     return -F.log(uniform) / quality_weight(F.col("text"))
 
 
-def _budget_ends(drawn: DataFrame, targets: DataFrame) -> DataFrame:
+def _with_source(rows: DataFrame, sources: DataFrame, few: bool, how: str = "inner", key: str = "_key") -> DataFrame:
+    """``rows`` (by ``source``) joined with ``sources`` (one row for each ``_source``), without gathering a source's rows."""
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    if few:
+        return rows.join(F.broadcast(sources), same, how)
+    copies = sources.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.join(copies, same & (F.pmod(F.hash(key), F.lit(SPREAD)) == F.col("_part")), how).drop("_part")
+
+
+def _budget_ends(drawn: DataFrame, targets: DataFrame, few: bool) -> DataFrame:
     """Per source: complete ``epochs``, and the key (``last_key``) at which the rest of its budget ends.
 
     Documents with smaller keys are taken whole; those with this key (several
@@ -77,12 +93,11 @@ def _budget_ends(drawn: DataFrame, targets: DataFrame) -> DataFrame:
     budgets = budgets.withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")))
     budgets = budgets.withColumnRenamed("source", "_source")
     upto = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same = F.col("source").eqNullSafe(F.col("_source"))
-    last = (sums.withColumn("_upto", F.sum("words").over(upto)).join(budgets, same)
+    last = (_with_source(sums.withColumn("_upto", F.sum("words").over(upto)), budgets, few, key="bucket")
             .where((F.col("_upto") >= F.col("rest")) & (F.col("_upto") - F.col("words") < F.col("rest")))
             .select("_source", F.col("bucket").alias("_bucket"),
                     (F.col("rest") - F.col("_upto") + F.col("words")).alias("_left")))
-    inside = (drawn.join(last, same & (F.col("bucket") == F.col("_bucket")))
+    inside = (_with_source(drawn, last, few, key="key").where(F.col("bucket") == F.col("_bucket"))
               .groupBy("_source", "_left", "key").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("copies")))
     by_key = Window.partitionBy("_source").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (inside.withColumn("_upto", F.sum("words").over(by_key))
@@ -102,20 +117,22 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total: fl
     only the words still due, so each source meets its target. Draws depend on
     the seed, ``doc_id`` and the text, so reruns agree; rows that repeat have
     equal draws and share what is due. Null texts have size 0 and take nothing;
-    a null source is a source. Columns of these names are replaced.
+    a null source is a source. Columns of these names are replaced, all others
+    come back unchanged.
     """
-    docs = docs.drop("size", "source_size", "target", "epochs", "taken")
-    sized = docs.withColumns({"size": count_words(F.col("text")), "_key": _draw(seed)})
+    packed, bring_back = set_aside(docs, "doc_id", "text", "source")
+    sized = packed.withColumns({"size": count_words(F.col("text")), "_key": _draw(seed)})
     checkpoint_root(docs.sparkSession)
     # Only sizes and keys are kept between the steps; the texts are read again at the end.
     drawn = sized.select("source", "size", F.col("_key").alias("key"),
                          F.floor((1 - F.exp(-F.col("_key"))) * KEY_BUCKETS).alias("bucket")).checkpoint()
-    ends = _budget_ends(drawn, source_targets(drawn, weights, total, most))
+    targets = source_targets(drawn, weights, total, most).checkpoint()
+    few = targets.count() <= FEW_SOURCES
+    ends = _budget_ends(drawn, targets, few)
     extra = (F.when(F.col("_key") < F.col("last_key"), F.col("size"))
              .when(F.col("_key") == F.col("last_key"), F.least(F.col("size"), F.floor("due"))).otherwise(0))
-    return (sized.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("taken", (F.col("epochs") * F.col("size") + extra).cast("bigint"))
-            .drop("_key", "_source", "last_key", "due"))
+    mixed = _with_source(sized, ends, few, "left").withColumn("taken", (F.col("epochs") * F.col("size") + extra).cast("bigint"))
+    return bring_back(mixed, ADDED)
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
@@ -125,6 +142,6 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
     once more or not, whichever ends closer to the target.
     """
     times = F.round(F.try_divide("taken", "size")).cast("int")
-    return (mixed.withColumn("_times", times).where(F.col("_times") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .drop("size", "source_size", "target", "epochs", "taken", "_times", "_copy"))
+    packed, bring_back = set_aside(mixed, *ADDED)
+    copies = packed.where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
+    return bring_back(copies).drop(*ADDED)

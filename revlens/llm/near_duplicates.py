@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
+from revlens.llm.frames import set_aside
 from revlens.llm.words import Words, mix, split_words, window_hashes
 from revlens.session import checkpoint_root
 
@@ -211,8 +212,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows without an id and repeated rows belong to the groups too; a row without an
     id stays only if no other in its group has one. Null and blank texts are no
-    copies of each other, but a repeated row stays once.
+    copies of each other, but a repeated row stays once. All columns come back unchanged.
     """
+    docs, bring_back = set_aside(docs, "doc_id", "text")
     key = F.xxhash64("text")
     # Texts go by their hash here, as an id can be missing or stand for several texts.
     groups = (near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), percent)
@@ -226,4 +228,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key"))
     single = docs.join(stay.where("_copies = 1"), same, "left_semi")
     repeated = docs.join(stay.where("_copies > 1"), same).dropDuplicates(["_id", "_key"]).select(*docs.columns)
-    return single.unionByName(repeated)
+    return bring_back(single.unionByName(repeated))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.frames import set_aside
 from revlens.llm.words import Words, sequence_hashes, join_words, split_words, window_hashes
 from revlens.session import checkpoint_root
 
@@ -129,9 +130,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     included. All runs are judged on the input: a passage that occurs twice goes
     in both places. Null, blank and shorter texts lose nothing. Texts are told
     apart by a 64-bit hash, so rows may repeat or lack an id. Columns of these
-    names are replaced.
+    names are replaced, all others come back unchanged.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_words")
+    docs, bring_back = set_aside(docs, "text")
     keyed = docs.withColumn("_doc", F.xxhash64("text"))
     spans = repeated_spans(keyed.select(F.col("_doc").alias("doc"), "text").where("text is not null"), window)
     joined = keyed.join(spans.withColumnRenamed("doc", "_doc").withColumnRenamed("spans", "_spans"), "_doc", "left")
@@ -164,4 +165,4 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     schema = docs.select("*", F.lit(None).cast("bigint").alias("n_words"), F.lit(None).cast("bigint").alias("n_removed"),
                          F.lit("").alias("kept_words")).schema
-    return joined.select(*columns, "_spans").mapInArrow(cut, schema)
+    return bring_back(joined.select(*columns, "_spans").mapInArrow(cut, schema), ["n_words", "n_removed", "kept_words"])

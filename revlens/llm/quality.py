@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.frames import set_aside, stored
 from revlens.session import checkpoint_root
 
 #: Blanks: space and the control characters tab to carriage return.
@@ -104,14 +105,15 @@ def _thresholds(sketches: DataFrame, above: DataFrame | None, same: Column | Non
         (weight * own[n] + (1 - weight) * F.col(f"_above_{n}")).alias(f"max_{n}") for n in ADAPTIVE])
 
 
-def adaptive_thresholds(docs: DataFrame) -> DataFrame:
+def adaptive_thresholds(measured: DataFrame) -> DataFrame:
     """Per ``lang`` and ``source``, the highest acceptable value of each adaptive measure (``max_<measure>``).
 
-    Small groups follow their language, and small languages the whole collection.
-    Texts under ``MIN_WORDS`` words are left out of the sketches, as they are rejected anyway.
+    ``measured`` holds the counts of ``measure_texts``. Small groups follow their
+    language, and small languages the whole collection. Texts under ``MIN_WORDS``
+    words are left out of the sketches, as they are rejected anyway.
     """
-    checkpoint_root(docs.sparkSession)
-    measured = measure_texts(docs.select("text", "lang", "source")).where(F.col("n_words") >= MIN_WORDS)
+    checkpoint_root(measured.sparkSession)
+    measured = measured.where(F.col("n_words") >= MIN_WORDS)
     # Stored, as all three levels are made from them: a few KB for each group.
     groups = (measured.select("lang", "source", *[c.alias(n) for n, c in _shares().items()]).groupBy("lang", "source")
               .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in ADAPTIVE])).checkpoint()
@@ -121,22 +123,28 @@ def adaptive_thresholds(docs: DataFrame) -> DataFrame:
     return _thresholds(groups, languages, F.col("lang").eqNullSafe(F.col("_lang")))
 
 
+def judge_measured(measured: DataFrame) -> DataFrame:
+    """``measured`` (``lang``, ``source`` and the counts of ``measure_texts``) with ``base_failed`` and ``kept``."""
+    limits = adaptive_thresholds(measured).withColumnsRenamed(
+        {"lang": "_lang", "source": "_source", **{f"max_{n}": f"_max_{n}" for n in ADAPTIVE}})
+    judged = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+                                 | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    usual = F.lit(True)
+    for name, share in _shares().items():
+        usual &= F.coalesce(share <= F.col(f"_max_{name}"), F.lit(True))
+    return judged.join(limits, same_group, "left").withColumn("kept", ~F.col("base_failed") & usual)
+
+
 def judge_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with the counts of ``measure_texts``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``MIN_WORDS`` words, or more than half of them in
     repeated sequences. ``kept``: neither that nor beyond a threshold of the
     text's language and source (nulls form a group of their own). Every row
-    comes back once; repeated rows get equal verdicts.
+    comes back once; repeated rows get equal verdicts. Columns of these names are
+    replaced, all others come back unchanged. Texts are measured once and stored
+    with their counts.
     """
-    limits = adaptive_thresholds(docs).withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    limits = limits.withColumnsRenamed({f"max_{n}": f"_max_{n}" for n in ADAPTIVE})
-    judged = measure_texts(docs.drop("base_failed", "kept")).withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    usual = F.lit(True)
-    for name, share in _shares().items():
-        usual &= F.coalesce(share <= F.col(f"_max_{name}"), F.lit(True))
-    return (judged.join(limits, same_group, "left").withColumn("kept", ~F.col("base_failed") & usual)
-            .drop("_lang", "_source", *[f"_max_{n}" for n in ADAPTIVE]))
+    packed, bring_back = set_aside(docs, "text", "lang", "source")
+    return bring_back(judge_measured(stored(measure_texts(packed), "measured-texts")), [*MEASURES, "base_failed", "kept"])

@@ -19,6 +19,7 @@ from revlens.llm import (
     quality,
     token_counts,
 )
+from revlens.llm.frames import stored
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,12 +54,13 @@ def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
     """``doc_id, size, source_size, target, taken``: how many words of every document a mix of the sources takes."""
-    return mixing.mix_sources(_documents(spark, tables)).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.mix_sources(_documents(spark, tables).select("doc_id", "text", "source")).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     """``doc_id``, text measures, ``base_failed`` and ``kept`` of every document."""
-    judged = quality.judge_texts(_documents(spark, tables))
+    measured = quality.measure_texts(_documents(spark, tables).select("doc_id", "text", "lang", "source")).drop("text")
+    judged = quality.judge_measured(stored(measured, "text-measures"))
     return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept")
 
 
