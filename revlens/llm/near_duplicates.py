@@ -4,8 +4,10 @@ Texts with equal shingle sets are one class from the start. Each class gets a
 signature in which one shingle enters the registers in a random order with
 ranks that grow along it, so every register is filled after a few rounds even
 for short texts, and rounds stop once all are. Classes that agree in a band of
-registers are candidates. Candidates are gathered into clusters, and inside a
-cluster the full sets are compared, so a pair need not share a band itself.
+registers meet in a bucket, where whole signatures are compared: texts that only
+share boilerplate part again there. Those with similar signatures are gathered
+into clusters, and inside a cluster the full sets are compared, so a pair need
+not share a band itself.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ SHINGLE = 5
 #: Registers of a signature, a power of two; the bands use the first ones.
 REGISTERS = 128
 BANDS, BAND_ROWS = 25, 5
+#: Registers may agree in this much less than the threshold; a linked pair falls below with a chance of about 1e-8.
+SLACK = 0.2
+#: Signatures of a bucket compared in one task; larger buckets are split into blocks that meet in pairs.
+BLOCK_SIGNATURES = 4096
 #: Shingles compared in one task; larger clusters are split into blocks that meet in pairs.
 BLOCK_SHINGLES = 2_000_000
 _HASH_BITS = 48
@@ -82,7 +88,10 @@ def _bands(found: np.ndarray) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, with_sets: bool) -> DataFrame:
-    """Per row: its columns but the text, ``n_shingles``, two fingerprints of the set, and the set or the bands."""
+    """Per row: its columns but the text, ``n_shingles``, two fingerprints of the set, and the set or bands and signature.
+
+    The stored ``signature`` has one byte of each register.
+    """
     names = [n for n in docs.columns if n != "text"]
     last = "shingles" if with_sets else "bands"
 
@@ -100,20 +109,25 @@ def _describe(docs: DataFrame, with_sets: bool) -> DataFrame:
                     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))
                 else:
                     filled = np.concatenate([bounds[:-1][some], bounds[-1:]])
-                    bands = _bands(signatures(shingles, filled)) if len(some) else np.zeros(0, np.int64)
+                    registers = signatures(shingles, filled) if len(some) else np.zeros((0, REGISTERS), np.uint64)
                     ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))])
-                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.reshape(-1)))
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_bands(registers).reshape(-1)))
+                    short = pa.BinaryArray.from_buffers(pa.binary(), len(words), [
+                        None, pa.py_buffer((ends // BANDS * REGISTERS).astype(np.int32).tobytes()),
+                        pa.py_buffer(mix(registers).astype(np.uint8).tobytes())])
                 part = batch.slice(words.first, len(words))
                 found = pa.RecordBatch.from_arrays(
-                    [*(part.column(n) for n in names), pa.array(sizes.astype(np.int64)), *map(pa.array, prints.view(np.int64)), lists],
-                    [*names, "n_shingles", "print_a", "print_b", last])
+                    [*(part.column(n) for n in names), pa.array(sizes.astype(np.int64)), *map(pa.array, prints.view(np.int64)), lists,
+                     *([] if with_sets else [short])],
+                    [*names, "n_shingles", "print_a", "print_b", last, *([] if with_sets else ["signature"])])
                 if with_sets:  # one set is enough for many rows with the same id and text
                     ids = part.column("doc_id").to_numpy().view(np.uint64)
                     found = found.take(pa.array(np.unique(mix(ids) + prints[0], return_index=True)[1]))
                 yield found
 
     schema = docs.drop("text").select("*", *[F.lit(None).cast("bigint").alias(n) for n in ("n_shingles", "print_a", "print_b")],
-                                      F.lit(None).cast("array<bigint>").alias(last)).schema
+                                      F.lit(None).cast("array<bigint>").alias(last),
+                                      *([] if with_sets else [F.lit(None).cast("binary").alias("signature")])).schema
     return docs.mapInArrow(describe, schema)
 
 
@@ -153,6 +167,68 @@ def link_sets(ids: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, percent
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
+def link_signatures(ids: np.ndarray, rows: np.ndarray, bounds: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all signatures of a bucket (``bounds[i]:bounds[i + 1]``) with ``least`` equal registers or more."""
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    pairs = starts[sizes == 2]
+    near = pairs[(rows[pairs] == rows[pairs + 1]).sum(axis=1) >= least]
+    a, b = [near], [near + 1]
+    for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
+        waiting, queue = np.arange(start, start + size), []
+        while len(waiting):
+            if not queue:
+                queue.append(waiting[0])
+                waiting = waiting[1:]
+            at = queue.pop()
+            near = (rows[waiting] == rows[at]).sum(axis=1) >= least
+            found, waiting = waiting[near], waiting[~near]
+            a.append(np.full(len(found), at))
+            b.append(found)
+            queue += found.tolist()
+    return ids[np.concatenate(a)], ids[np.concatenate(b)]
+
+
+def _meeting(rows: DataFrame, blocks: str) -> DataFrame:
+    """``rows`` once for each pair of blocks (``_i``, ``_j``) that they take part in."""
+    own = F.pmod(F.xxhash64("class"), F.col(blocks))
+    return (rows.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)))
+            .withColumns({"_i": F.least("_own", "_other"), "_j": F.greatest("_own", "_other")}))
+
+
+def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that connect the classes which share a bucket and have similar signatures."""
+    buckets = classes.select("class", F.explode("bands").alias("band"))
+    shared = (buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("band", F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int").alias("_blocks")))
+    place = ["band", "_i", "_j"]
+    placed = _meeting(buckets.join(shared, "band").join(classes.select("class", "signature"), "class"), "_blocks").select(
+        *place, "class", "signature").repartition(*place).sortWithinPartitions(*place)
+    least = (percent / 100 - SLACK) * REGISTERS
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def linked(table: pa.Table, last: bool) -> tuple[pa.RecordBatch, pa.Table]:
+            keys = np.stack([table.column(n).to_numpy() for n in place])
+            bounds = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [len(table)]])
+            if not last:
+                bounds = bounds[:-1]  # the last bucket may go on in the next batch
+            rows = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            a, b = link_signatures(table.column("class").to_numpy(), rows, bounds, least)
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"]), table.slice(bounds[-1])
+
+        for batch in batches:
+            held.append(batch)
+            if batch.num_rows and sum(b.num_rows for b in held) >= 2 * BLOCK_SIGNATURES:
+                found, rest = linked(pa.Table.from_batches(held), False)
+                held = rest.to_batches()
+                yield found
+        if sum(b.num_rows for b in held):
+            yield linked(pa.Table.from_batches(held), True)[0]
+
+    return placed.mapInArrow(compare, "a bigint, b bigint")
+
+
 def _confirmed_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """``a, b``: links between classes of one cluster, confirmed on their full shingle sets."""
     members = classes.join(clusters, classes["class"] == clusters["node"]).select(
@@ -193,15 +269,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     described = _describe(texts.withColumn("text_key", F.xxhash64("text")), False).checkpoint()
     key = ["n_shingles", "print_a", "print_b"]
     classes = (described.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
-               .agg(F.min("doc_id").alias("class"), F.min_by("bands", "doc_id").alias("bands"))).checkpoint()
-    buckets = classes.select("class", F.explode("bands").alias("band"))
-    hubs = buckets.groupBy("band").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = buckets.join(hubs, "band").select(F.col("class").alias("a"), F.col("hub").alias("b"))
-    links = _confirmed_links(texts, classes.drop("bands"), connected_components(candidates), percent)
+               .agg(F.min("doc_id").alias("class"), F.min_by(F.struct("bands", "signature"), "doc_id").alias("_first"))
+               .select(*key, "class", "_first.*")).checkpoint()
+    clusters = connected_components(_likely_links(classes, percent))
+    classes = classes.drop("bands", "signature")
+    links = _confirmed_links(texts, classes, clusters, percent)
     groups = connected_components(links)
-    named = (classes.drop("bands").join(groups, classes["class"] == groups["node"], "left")
+    named = (classes.join(groups, classes["class"] == groups["node"], "left")
              .select(*key, F.coalesce("component", "class").alias("_component")))
-    linked = described.drop("bands").join(named, key, "left")
+    linked = described.drop("bands", "signature").join(named, key, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))
     return linked.select("doc_id", "text_key", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

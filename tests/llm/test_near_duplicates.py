@@ -62,6 +62,22 @@ def test_chains_of_near_copies(spark, monkeypatch, blocks):
     assert check(frame(spark, texts), 85) > 100
 
 
+def test_shared_boilerplate_makes_no_clusters(spark, monkeypatch):
+    boilerplate, sizes = prose(5, 60), []
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", lambda docs, classes, clusters, percent: (
+        sizes.append(clusters.count()), clusters.select(F.col("node").alias("a"), F.col("component").alias("b")))[1])
+    pages = [boilerplate + " " + " ".join(f"w{i}x{k}" for k in range(60)) for i in range(1500)]
+    near_duplicates.near_duplicate_groups(frame(spark, [*pages, pages[7] + " more"]), 80).count()
+    assert sizes == [2]
+
+
+@pytest.mark.parametrize("block", [4, 4096])
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", block)
+    base = prose(9, 200)
+    assert check(frame(spark, [f"{base} n{i} {base} m{i}" for i in range(40)] + [prose(i, 70) for i in range(5)]), 85) > 700
+
+
 def test_documents(spark):
     assert check(spark.read.parquet(tables_dir("sf0.01") + "/documents.parquet"), 85)
 
