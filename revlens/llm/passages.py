@@ -141,27 +141,21 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("_spans")
-            kept, total, gone = [], [], []
             for words in split_words(batch.column("text")):
+                part = batch.slice(words.first, len(words))
+                lists = part.column("_spans")
                 change = np.zeros(len(words.starts) + window, np.int64)
-                part = lists.slice(words.first, len(words))
-                ends = np.asarray(part.value_lengths().fill_null(0))
-                flat = part.flatten()
+                ends = np.asarray(lists.value_lengths().fill_null(0))
+                flat = lists.flatten()
                 if len(flat):
                     starts = np.repeat(words.bounds[:-1], ends) + np.asarray(flat.field("start"))
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + np.asarray(flat.field("size")) + window - 1, -1)
                 keep = np.cumsum(change)[: len(words.starts)] == 0
-                kept.append(join_words(words, keep))
-                total.append(np.diff(words.bounds))
-                left = np.concatenate([[0], np.cumsum(~keep)])
-                gone.append(np.diff(left[words.bounds]))
-            empty = np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in columns), pa.array(np.concatenate([empty, *total])),
-                 pa.array(np.concatenate([empty, *gone])), pa.concat_arrays(kept) if kept else pa.array([], pa.string())],
-                [*columns, "n_words", "n_removed", "kept_words"])
+                gone = np.diff(np.concatenate([[0], np.cumsum(~keep)])[words.bounds])
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(n) for n in columns), pa.array(np.diff(words.bounds)), pa.array(gone), join_words(words, keep)],
+                    [*columns, "n_words", "n_removed", "kept_words"])
 
     schema = docs.select("*", F.lit(None).cast("bigint").alias("n_words"), F.lit(None).cast("bigint").alias("n_removed"),
                          F.lit("").alias("kept_words")).schema

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.frames import set_aside, stored
+from revlens.llm.frames import set_aside
 from revlens.session import checkpoint_root
 
 #: Blanks: space and the control characters tab to carriage return.
@@ -31,6 +31,8 @@ REACH = 4.0
 LEAST_SHARE = 0.5
 #: With this many texts, a group's own thresholds weigh as much as those of the level above.
 EVEN_TEXTS = 5
+#: The thresholds of up to so many groups are sent to every task.
+FEW_GROUPS = 100_000
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_shouts", "n_dup_lines", "n_repeat_words"]
 
 
@@ -126,7 +128,9 @@ def adaptive_thresholds(measured: DataFrame) -> DataFrame:
 def judge_measured(measured: DataFrame) -> DataFrame:
     """``measured`` (``lang``, ``source`` and the counts of ``measure_texts``) with ``base_failed`` and ``kept``."""
     limits = adaptive_thresholds(measured).withColumnsRenamed(
-        {"lang": "_lang", "source": "_source", **{f"max_{n}": f"_max_{n}" for n in ADAPTIVE}})
+        {"lang": "_lang", "source": "_source", **{f"max_{n}": f"_max_{n}" for n in ADAPTIVE}}).checkpoint()
+    if limits.count() <= FEW_GROUPS:
+        limits = F.broadcast(limits)
     judged = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                                  | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
@@ -143,8 +147,9 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     repeated sequences. ``kept``: neither that nor beyond a threshold of the
     text's language and source (nulls form a group of their own). Every row
     comes back once; repeated rows get equal verdicts. Columns of these names are
-    replaced, all others come back unchanged. Texts are measured once and stored
-    with their counts.
+    replaced, all others come back unchanged. Texts are measured for the thresholds
+    and again for the verdicts, as a stored copy of all texts would take more room
+    than the work is worth; ``judge_measured`` works on stored counts.
     """
     packed, bring_back = set_aside(docs, "text", "lang", "source")
-    return bring_back(judge_measured(stored(measure_texts(packed), "measured-texts")), [*MEASURES, "base_failed", "kept"])
+    return bring_back(judge_measured(measure_texts(packed)), [*MEASURES, "base_failed", "kept"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 #: Separators of plain words: space and the control characters tab to carriage return.
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 #: Bytes handled at once; bounds the memory of a task, except that one text is never split.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 _BYTES = np.random.default_rng(20240701).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
