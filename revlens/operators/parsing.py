@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from revlens.functions import calendar_time, split_trimmed
@@ -27,19 +27,23 @@ def review_with_time(review: DataFrame, observation: Observation | None = None)
     return out
 
 
+def friend_ids(friends: str) -> Column:
+    """The ids in a friend list: null for a null list, none for the literal ``None``."""
+    friends = F.col(friends)
+    return (F.when(friends.isNull(), F.lit(None))
+            .when(friends == "None", F.array().cast("array<string>"))
+            .otherwise(split_trimmed(friends)))
+
+
 def reviewer_profile(reviewer: DataFrame) -> DataFrame:
     """Members with ``yelping_since_time`` parsed and ``friends`` split into ``friend_ids``.
 
     ``friend_ids`` is null for a null list and empty for the literal ``None``;
     otherwise the trimmed, non-blank pieces in stored order, repeats kept.
     """
-    friends = F.col("friends")
-    friend_ids = (F.when(friends.isNull(), F.lit(None))
-                  .when(friends == "None", F.array().cast("array<string>"))
-                  .otherwise(split_trimmed(friends)))
     return reviewer.select("user_id", "review_count", "average_stars",
                            calendar_time("yelping_since").alias("yelping_since_time"),
-                           friend_ids.alias("friend_ids"))
+                           friend_ids("friends").alias("friend_ids"))
 
 
 def checkin_entries(checkin: DataFrame) -> DataFrame:

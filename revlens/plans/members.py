@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions import calendar_time
-from revlens.operators import history, ratings, recommendations, reports
+from revlens.operators import competitors, history, influence, ratings, recommendations, reports, upkeep
 from revlens.plans import tables
 from revlens.session import work_dir
 from revlens.sources.merged import merge_rows, read_merged
@@ -85,3 +85,44 @@ def merge_reviews_job(spark: SparkSession, tables_dir: str, store_dir: str | Non
     for _ in range(2):
         merge_reviews(tables.review(spark, tables_dir), folder)
     return merged_reviews(spark, folder)
+
+
+def similar_businesses_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten businesses liked by the most similar members, for each business, stored for serving."""
+    found = recommendations.similar_businesses(tables.review(spark, tables_dir))
+    return _stored(found, out_dir or work_dir(spark, "similar-businesses"))
+
+
+def clean_business_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The business table with one row per business and one spelling per city, stored for the city reports."""
+    found = upkeep.clean_businesses(tables.whole(spark, tables_dir, "business"))
+    return _stored(found, out_dir or work_dir(spark, "clean-business"))
+
+
+def nearest_competitors_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten nearest open competitors of each open business, stored for its owner's page."""
+    found = competitors.nearest_competitors(tables.whole(spark, tables_dir, "business"))
+    return _stored(found, out_dir or work_dir(spark, "nearest-competitors"))
+
+
+def member_influence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member's influence in the friend graph."""
+    return influence.member_influence(tables.reviewer(spark, tables_dir))
+
+
+def erase_members_job(spark: SparkSession, tables_dir: str, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write reviews and members without the members in ``requested`` (``user_id``).
+
+    The tables go to ``<out_dir>/review`` and ``<out_dir>/reviewer``. Returns, for each
+    ``table``, the rows ``erased``, those ``changed`` because a friend list lost an id,
+    and those ``kept``. An earlier version stays until its owner removes it.
+    """
+    out_dir = out_dir or work_dir(spark, "erased-members")
+    review, reviewer = (tables.whole(spark, tables_dir, name) for name in ("review", "reviewer"))
+    members = upkeep.erase_members(reviewer, requested)
+    kept = {"review": _stored(upkeep.erase_reviews(review, requested), f"{out_dir}/review").count(),
+            "reviewer": _stored(members.drop("changed"), f"{out_dir}/reviewer").count()}
+    changed = members.where("changed").count()
+    return spark.createDataFrame([("review", review.count() - kept["review"], 0, kept["review"]),
+                                  ("reviewer", reviewer.count() - kept["reviewer"], changed, kept["reviewer"])],
+                                 "table string, erased bigint, changed bigint, kept bigint")

@@ -64,20 +64,22 @@ def check_every_file(spark: SparkSession, path: str, declared: T.StructType) ->
         raise ValueError(f"{found['file']}: missing column {next(n for n in declared.names if found[n])!r}")
 
 
-# Footer checks already passed in this process: (application, path, modification time, entity).
-_CHECKED: set[tuple[str, str, int, str]] = set()
+# Footer checks already passed in this process: (application, path, modification time, columns ...).
+_CHECKED: set[tuple[str | int, ...]] = set()
 
 
-def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, entity: str, fmt: str = "parquet",
+               declared: T.StructType | None = None) -> DataFrame:
     """Read one raw table (``business``, ``checkin``, ``review`` or ``reviewer``).
 
-    Returns exactly the declared columns, every row kept, values unchanged.
+    Returns exactly the declared columns (those the reports use, if not given),
+    every row kept, values unchanged.
     A Parquet table's files are checked once per session and table version
     (its modification time), so repeated reads of one table stay cheap.
     """
-    declared = TABLES[entity]
+    declared = declared or TABLES[entity]
     if fmt == "parquet":
-        key = (spark.sparkContext.applicationId, path, modified_millis(spark, path), entity)
+        key = (spark.sparkContext.applicationId, path, modified_millis(spark, path), *declared.names)
         if key not in _CHECKED:
             validate_columns(spark.read.parquet(path).schema, declared, path)
             check_every_file(spark, path, declared)
