@@ -49,7 +49,7 @@ def test_written_tables_hold_no_requested_member(spark, scratch):
     for name in ("review", "reviewer"):
         before, after = tables.whole(spark, d, name), spark.read.parquet(current_version(spark, f"{scratch}/{name}"))
         assert after.schema == before.schema
-        assert after.where("user_id like '%A'").count() == 0 < counts[name]["erased"]
+        assert after.join(requested, "user_id", "left_semi").count() == 0 < counts[name]["erased"]
         assert after.count() == counts[name]["kept"] == before.count() - counts[name]["erased"]
     ids = {r["user_id"] for r in requested.collect()}
     left = {f.strip() for r in after.where("friends is not null").collect() for f in r["friends"].split(",")}
