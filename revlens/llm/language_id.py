@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Letters are told apart in this many classes: a boundary, a to z, and the others spread over the rest.
 SYMBOLS = 64
+#: No letters are assigned from this code point on.
+END_OF_LETTERS = 0x34000
 #: Characters handled at once; a single text is never split.
 CHUNK_CHARS = 1 << 20
 #: Highest number of languages; each keeps one bundle on the driver and in every task.
@@ -29,8 +31,8 @@ MAX_LANGUAGES = 10_000
 @functools.cache
 def _symbol_of() -> np.ndarray:
     """The class of each code point: 0 for anything that is not a letter; upper and lower case share one."""
-    table = np.zeros(0x32001, np.uint8)
-    for code in range(0x32000):
+    table = np.zeros(END_OF_LETTERS + 1, np.uint8)
+    for code in range(END_OF_LETTERS):
         letter = chr(code)
         if letter.isalpha():
             small = ord(letter.lower()[0])
@@ -62,7 +64,7 @@ def _bundles(texts: list[str | None], dimensions: int) -> Iterator[np.ndarray]:
 def _bundle_chunk(texts: list[str], dimensions: int) -> np.ndarray:
     # One blank before and after each text keeps trigrams inside it.
     codes = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = _symbol_of()[np.minimum(codes, 0x32000)]
+    symbols = _symbol_of()[np.minimum(codes, END_OF_LETTERS)]
     owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
     middle = np.flatnonzero(symbols[1:-1]) + 1
     grams = (symbols[middle - 1].astype(np.int64) * SYMBOLS + symbols[middle]) * SYMBOLS + symbols[middle + 1]

@@ -37,19 +37,40 @@ PHRASES = {
 TEMPLATES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
     "public license as published by the free software foundation": "gpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+    "general public license as published by the free software foundation": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero "
+    "general public license as published by the free software foundation": "agpl",
     "licensed under the apache license version 2 0 you may not use this file except in compliance with the "
     "license": "apache",
+    "licensed under the elastic license 2 0 you may not use this file except in compliance with the elastic "
+    "license": "elastic",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that "
     "the following conditions are met": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution international license": "cc-by",
+    "this work is licensed under a creative commons attribution noncommercial international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noderivatives international license": "cc-by-nd",
+    "this work is licensed under a creative commons attribution sharealike international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives international "
+    "license": "cc-by-nc-nd",
+    "this work is licensed under a creative commons attribution noncommercial sharealike international "
+    "license": "cc-by-nc-sa",
     "licensed under cc by nc 4 0": "cc-by-nc",
 }
 
-#: Words that tell a license from others with nearly the same notice; a block without them does not match.
-TELLING_WORDS = {"cc-by-nc": "nc"}
+#: Words that tell a license from others with nearly the same notice. A block must hold those of the template, and
+#: none that would make the notice that of another template.
+TELLING_WORDS = {"affero", "apache", "elastic", "lesser", "nc", "noncommercial", "noderivatives", "sharealike"}
+
+
+def _telling_words(template: str, templates: dict[str, str]) -> tuple[set[str], set[str]]:
+    """Telling words that a block must hold to match ``template``, and those that it must not hold."""
+    own = set(template.split())
+    extended = [set(t.split()) for t in templates if own < set(t.split())]
+    return own & TELLING_WORDS, (set().union(*extended) - own) & TELLING_WORDS
 
 
 @dataclass
@@ -62,8 +83,8 @@ class _Matcher:
     members: list[np.ndarray]
     labels: list[str]
     lengths: list[int]
-    #: Per template, the id of the word that a block must hold, or 0.
-    telling: list[int]
+    #: Per template, the ids of the words that a block must hold, and must not hold.
+    telling: list[tuple[list[int], list[int]]]
 
     @classmethod
     def build(cls, phrases: dict[str, str], templates: dict[str, str], order: list[str]) -> _Matcher:
@@ -73,7 +94,7 @@ class _Matcher:
         return cls(hashed[by_hash], by_hash + 1, [(np.array([ids[w] for w in p.split()]), x) for p, x in phrases.items()],
                    [np.array(sorted({ids[w] for w in t.split()})) for t in templates], list(templates.values()),
                    [len(t.split()) for t in templates],
-                   [ids[w] if (w := TELLING_WORDS.get(x)) in t.split() else 0 for t, x in templates.items()])
+                   [tuple([ids[w] for w in words] for words in _telling_words(t, templates)) for t in templates])
 
     def known(self, words: Words) -> np.ndarray:
         """The id of each word of a chunk."""
@@ -108,7 +129,8 @@ class _Matcher:
             stretch = np.concatenate([place // length, place // length - 1])
             owner, order = np.tile(owner, 2), np.tile(order, 2)
             owner, order, stretch = owner[stretch >= -1], order[stretch >= -1], stretch[stretch >= -1]
-            block = owner * (stretch.max() + 2) + stretch + 1
+            last = stretch.max()
+            block = owner * (last + 2) + stretch + 1
             # Prefix filter: without any of the first words, too few of the others are left.
             near = np.isin(block, np.unique(block[order <= len(members) - needed]))
             pairs = np.unique(block[near] * len(members) + order[near])
@@ -119,9 +141,16 @@ class _Matcher:
             counts = np.diff(starts, append=len(block))
             # Length and position filters: enough matching words, and enough room after the rarest.
             likely = (counts >= needed) & (len(members) - order[starts] >= needed)
-            if self.telling[number]:
-                likely &= np.isin(block[starts], block[members[order] == self.telling[number]])
-            yield number, block[starts][likely] // (stretch.max() + 2), counts[likely] / len(members)
+            required, barred = self.telling[number]
+            for word in required:
+                likely &= np.isin(block[starts], block[members[order] == word])
+            if barred:
+                other = np.isin(ids[hits], barred)
+                stretch = (hits[other] - words.bounds[text[other]]) // length
+                for near in (stretch, stretch - 1):
+                    inside = near <= last
+                    likely &= ~np.isin(block[starts], text[other][inside] * (last + 2) + near[inside] + 1)
+            yield number, block[starts][likely] // (last + 2), counts[likely] / len(members)
 
 
 def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
@@ -147,8 +176,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     ``last_word``, the smallest and largest such place (words from 0, null if
     none); ``base_labels``, the labels of these phrases; ``labels``, with those
     of templates of which a block of text contains ``threshold`` of the distinct
-    words, its telling word included (both distinct, sorted, joined by commas); and ``score``, the highest share of
-    a template or phrase found (0 to 1). Columns of these names are replaced.
+    words, its telling words included (both distinct, sorted, joined by commas); and ``score``, the highest share of
+    a template or phrase found (0 to 1). Columns of these names are replaced. Of two
+    notices side by side that differ by one telling word only, the plainer one may be missing.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
     if any(re.search(r"[^a-z0-9 ]", text) for text in [*phrases, *templates]):

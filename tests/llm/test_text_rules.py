@@ -120,9 +120,12 @@ def test_license_notices_equal_a_count_of_every_block(spark):
         w, expected = license_places(row["text"])[0], set()
         for notice, label in licenses.TEMPLATES.items():
             template, size = set(notice.split()), len(notice.split())
-            telling = {"nc"} & template
+            telling = {"nc", "noncommercial", "noderivatives", "sharealike", "lesser", "affero", "apache", "elastic"} & template
+            barred = {"gpl": {"lesser", "affero"}, "cc-by": {"noncommercial", "noderivatives", "sharealike"},
+                      "cc-by-nc": {"noderivatives", "sharealike"}, "cc-by-nd": {"noncommercial"},
+                      "cc-by-sa": {"noncommercial"}}.get(label, set()) if "nc" not in template else set()
             blocks = [{*w[max(0, k) : k + 2 * size]} for k in range(-size, len(w), size)]
-            if any(len(template & block) >= 0.8 * len(template) and telling <= block for block in blocks):
+            if any(len(template & block) >= 0.8 * len(template) and telling <= block and not barred & block for block in blocks):
                 expected.add(label)
         assert {*row["labels"].split(",")} - {""} == expected
         matched += bool(expected)
@@ -135,6 +138,22 @@ def test_free_licenses_are_not_called_non_commercial(spark):
     assert [r["labels"] for r in rows] == ["cc-by", "cc-by", "cc-by,cc-by-nc", "cc-by"]
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "cc-by-nc-nd"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License", "agpl"),
+    ("Licensed under the Elastic License 2.0; you may not use this file except in compliance with the Elastic License 2.0.", "elastic"),
+    ("Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with "
+     "the License.", "apache")])
+def test_notices_of_similar_licenses(spark, notice, label):
+    rows = licenses.scan_licenses(frame(spark, [f"{prose(i, n)} {notice} {prose(i + 1)}" for i, n in enumerate((0, 7, 100))])).collect()
+    assert {r["labels"] for r in rows} == {label}
+
+
 def targets(sizes):
     """Shares by weight, with the excess over twice a source's size shared again until none is above."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))

@@ -101,3 +101,24 @@ def test_languages_of_odd_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
     assert [r["lang_pred"] for r in language_id.predict_language(frame(spark, ["text"]), {}).collect()] == ["und"]
     assert language_id.predict_language(frame(spark, []), learned).count() == 0
+
+
+def test_language_bundles_equal_a_loop_over_trigrams():
+    texts = [*ODD_TEXTS, "\U00032000\U00032001", "ß1ß Ab"]
+    letters, symbol, size = language_id._letter_vectors(64), language_id._symbol_of(), 0
+    for bundle in language_id._bundles(texts, 64):
+        for row in bundle:
+            text, expected = f" {texts[size] or ''} ", np.zeros(64)
+            for a, b, c in zip(text, text[1:], text[2:], strict=False):
+                if b.isalpha():
+                    a, b, c = (letters[symbol[ord(x)]] for x in (a, b, c))
+                    expected += np.roll(a, 2) * np.roll(b, 1) * c
+            assert np.array_equal(row, expected)
+            size += 1
+    assert size == len(texts)
+
+
+def test_rare_letters_have_a_language(spark):
+    rare = "\U00032000\U00032001\U00032002"
+    learned = language_id.learn_languages(frame(spark, ["the house", rare], lang=["en", "rare"]))
+    assert [r["lang_pred"] for r in language_id.predict_language(frame(spark, [rare]), learned).collect()] == ["rare"]
