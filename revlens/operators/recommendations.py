@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.config import POSITIVE_ABOVE
+from revlens.operators import group_taste
 from revlens.operators.parsing import reviewer_profile
 from revlens.operators.ratings import RatingModel
 
@@ -41,15 +42,20 @@ def friend_recommendations(reviewer: DataFrame, review: DataFrame, k: int = 10)
     """``user_id, rank, business_id, friends``: the ``k`` businesses that most friends of a member like.
 
     Businesses that the member has reviewed are left out; ties go to the smaller
-    id. Friends are counted before the shuffle by member and business, so neither
-    a member with very many friends nor a very popular business lands in one task.
+    id. Friends' likes are counted by ``group_taste.favourites``, which never
+    stores a row for each member and business.
     """
-    liked = likes(review).withColumnRenamed("user_id", "friend_id")
-    counts = (friend_links(reviewer).join(liked, "friend_id").groupBy("user_id", "business_id")
-              .agg(F.count(F.lit(1)).alias("friends")))
-    seen = review.where("business_id is not null").select("user_id", "business_id").distinct()
-    fresh = counts.join(seen, ["user_id", "business_id"], "left_anti")
-    return ranked(fresh, "user_id", [F.desc("friends"), F.asc("business_id")], k).select("user_id", "rank", "business_id", "friends")
+    taste = group_taste.Likes.of(likes(review))
+    friends = friend_links(reviewer).join(taste.members.withColumnRenamed("user_id", "friend_id"), "friend_id")
+    seen = review.where("user_id is not null").select("user_id", "business_id").join(taste.businesses, "business_id")
+    none = F.lit(None).cast("int")
+    groups = (friends.select(F.col("user_id").alias("owner"), "member", none.alias("business"))
+              .unionByName(seen.select(F.col("user_id").alias("owner"), none.alias("member"), "business"))
+              .groupBy("owner").agg(F.collect_list("member").alias("members"), F.collect_set("business").alias("left_out"))
+              .where(F.size("members") > 0))
+    found = (group_taste.favourites(groups, taste, k).join(taste.businesses, "business")
+             .select(F.col("owner").alias("user_id"), "business_id", F.col("common").alias("friends")))
+    return ranked(found, "user_id", [F.desc("friends"), F.asc("business_id")], k).select("user_id", "rank", "business_id", "friends")
 
 
 def similar_businesses(review: DataFrame, k: int = 10, part_size: int = 1000) -> DataFrame:
