@@ -58,32 +58,21 @@ def friend_recommendations(reviewer: DataFrame, review: DataFrame, k: int = 10)
     return ranked(found, "user_id", [F.desc("friends"), F.asc("business_id")], k).select("user_id", "rank", "business_id", "friends")
 
 
-def similar_businesses(review: DataFrame, k: int = 10, part_size: int = 1000) -> DataFrame:
+def similar_businesses(review: DataFrame, k: int = 10, part_size: int = group_taste.LIKES_IN_A_BLOCK) -> DataFrame:
     """``business_id, rank, similar_id, common, similarity``: the ``k`` businesses liked by the most similar members.
 
     ``common`` members like both; ``similarity`` is their number over the geometric
     mean of both businesses' numbers of likes, to six decimals. Ties go to more
-    common members, then to the smaller id. The likes of a very active member are
-    divided into parts of about ``part_size``, and each two parts meet in a task of
-    their own choice. Members are counted per pair of businesses inside the tasks
-    before the shuffle.
+    common members, then to the smaller id. Likes meet in blocks of about
+    ``part_size``, and each meeting gives at most ``k`` rows a business, so pairs
+    of businesses are never stored.
     """
-    liked = likes(review)
-    fans = liked.groupBy("business_id").agg(F.count(F.lit(1)).alias("fans"))
-    # Members who like a single business link none.
-    active = (liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("user_id", F.ceil(F.col("n") / part_size).cast("int").alias("parts")))
-    rows = liked.join(active, "user_id").join(fans, "business_id")
-    part, every = F.pmod(F.hash("business_id"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = rows.select("user_id", "business_id", "fans", part.alias("i"), every.alias("j"))
-    right = rows.select("user_id", F.col("business_id").alias("similar_id"), F.col("fans").alias("similar_fans"),
-                        every.alias("i"), part.alias("j"))
-    pairs = (left.join(right, ["user_id", "i", "j"]).where("business_id < similar_id")
-             .groupBy("business_id", "similar_id", "fans", "similar_fans").agg(F.count(F.lit(1)).alias("common")))
-    similarity = F.round(F.col("common") / F.sqrt(F.col("fans") * F.col("similar_fans")), 6).alias("similarity")
-    both = F.inline(F.array(F.struct("business_id", "similar_id"),
-                            F.struct(F.col("similar_id").alias("business_id"), F.col("business_id").alias("similar_id"))))
-    found = pairs.select("common", similarity, both)
+    taste = group_taste.Likes.of(likes(review))
+    groups = (taste.rows.groupBy("business").agg(F.collect_list("member").alias("members"))
+              .join(taste.businesses, "business")
+              .select(F.col("business_id").alias("owner"), "members", F.array("business").alias("left_out")))
+    found = (group_taste.favourites(groups, taste, k, by_similarity=True, part_size=part_size).join(taste.businesses, "business")
+             .select(F.col("owner").alias("business_id"), F.col("business_id").alias("similar_id"), "common", F.col("score").alias("similarity")))
     order = [F.desc("similarity"), F.desc("common"), F.asc("similar_id")]
     return ranked(found, "business_id", order, k).select("business_id", "rank", "similar_id", "common", "similarity")
 
