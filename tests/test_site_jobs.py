@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import competitors, influence, recommendations, upkeep
 from revlens.plans import members, tables
@@ -76,6 +79,17 @@ def test_influence_solves_its_equation(spark, folder):
         assert abs(r["influence"] / exact[place[r["user_id"]]] - 1) < 5e-4
 
 
+def test_rounds_of_influence_carry_no_ids(spark):
+    # Made-up ids of 3,200 random digits: a round that stored them would write 300 KB or more.
+    name = lambda i: F.concat(*[F.sha2(F.concat(F.lit(f"{j} "), i.cast("string")), 256) for j in range(50)])
+    reviewer = spark.range(200).select(name(F.col("id")).alias("user_id"), F.lit(1).alias("review_count"), F.lit(1.0).alias("average_stars"),
+                                       F.lit("").alias("yelping_since"), name(F.col("id") * F.col("id") % 7).alias("friends"))
+    stored = lambda: sum(os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")) for f in files)
+    before = stored()
+    assert influence.member_influence(reviewer).count() == 200
+    assert stored() - before < 2e6
+
+
 def test_influence_of_nobody(spark):
     assert influence.member_influence(tables.reviewer(spark, tables_dir("sf0.001")).limit(0)).count() == 0
 
