@@ -12,8 +12,8 @@ from revlens.operators import group_taste
 from revlens.operators.parsing import reviewer_profile
 from revlens.operators.ratings import RatingModel
 
-#: Members and businesses whose factors meet in one task, and members scored at once there.
-MEMBER_BLOCK, BUSINESS_BLOCK, MEMBERS_AT_ONCE = 50_000, 50_000, 200
+#: Members and businesses whose factors meet in one task; members taken at once there, and scores held at once.
+MEMBER_BLOCK, BUSINESS_BLOCK, MEMBERS_AT_ONCE, SCORES_AT_ONCE = 50_000, 50_000, 200, 1_000_000
 
 
 def ranked(rows: DataFrame, owner: str | list[str], order: list[Column], k: int) -> DataFrame:
@@ -80,8 +80,15 @@ def similar_businesses(review: DataFrame, k: int = 10, part_size: int = group_ta
 def best_unrated(users: np.ndarray, items: np.ndarray, rated: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(user, item, score)`` of each user's ``k`` best items by dot product, without the rated ones.
 
-    Ties go to the item that comes first.
+    Ties go to the item that comes first. Memory doesn't grow with users times items.
     """
+    step = max(1, SCORES_AT_ONCE // len(items))
+    parts = [_best_at_once(users[i : i + step], items, rated[i : i + step], k) for i in range(0, len(users), step)]
+    user = np.concatenate([i * step + part[0] for i, part in enumerate(parts)])
+    return user, np.concatenate([part[1] for part in parts]), np.concatenate([part[2] for part in parts])
+
+
+def _best_at_once(users: np.ndarray, items: np.ndarray, rated: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     scores = users @ items.T
     scores[np.repeat(np.arange(len(users)), [len(r) for r in rated]), np.concatenate(rated).astype(int)] = -np.inf
     k = min(k, len(items))

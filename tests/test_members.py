@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -72,6 +73,17 @@ def test_best_unrated_breaks_ties_by_place():
     assert [user.tolist(), item.tolist(), score.tolist()] == [[0, 0, 0, 1], [1, 0, 2, 4], [3.0, 2.0, 2.0, 0.0]]
 
 
+def test_scores_are_held_for_some_members_at_a_time():
+    rng = np.random.default_rng(1)
+    users, items, rated = rng.random((200, 10)), rng.random((50_000, 10)), [np.arange(i) for i in range(200)]
+    tracemalloc.start()
+    user, item, score = recommendations.best_unrated(users, items, rated, 10)
+    assert tracemalloc.get_traced_memory()[1] < 50e6
+    tracemalloc.stop()
+    assert user.tolist() == np.repeat(np.arange(200), 10).tolist() and (item >= user).all()
+    assert np.allclose(score, (users[user] * items[item]).sum(axis=1))
+
+
 def test_recommendations_are_replaced(spark, scratch):
     d = tables_dir("sf0.001")
     first = members.recommend_businesses_job(spark, d, scratch)
